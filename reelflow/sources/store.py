@@ -1,32 +1,37 @@
-"""A folder of Parquet tables with atomic versions.
+"""A folder of Parquet tables with atomic, multi-table commits.
 
 Parquet has no row-level writes, so every table write lands in a fresh folder and
-only becomes visible when a one-row commit record is appended to the table's
-`_commits` folder after the data write has succeeded. Readers resolve the last
-committed version, so a failed or half-finished write is never seen and the
-previous contents stay readable. Everything goes through `DataFrameWriter`, so
-the store works on any Hadoop file system the cluster mounts (HDFS, S3A, ABFS).
+only becomes visible when a commit record naming it is appended to the store's
+commit log (`<root>/_log`). A commit is one small Parquet file holding one row per
+table it publishes, so several tables become visible together or not at all.
+Readers resolve each table from the committed records only: a failed or unfinished
+write is never seen and the previous contents stay readable. All I/O goes through
+`DataFrameReader` / `DataFrameWriter`, so the store works on any file system the
+cluster mounts.
 
-Two kinds of table:
+Two kinds of write:
 
-* snapshot tables: each write replaces the contents (the last commit wins);
-* append tables: each write adds a part (the union of all committed parts).
+* replace: the new folder becomes the whole table;
+* append: the new folder is added to the parts committed since the last replace.
 
-A single writer per table is assumed, as with one scheduled daily run.
+One writer per store is assumed, as with one scheduled daily run.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("txn", T.StringType(), False),
+        T.StructField("table_name", T.StringType(), False),
         T.StructField("version", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("mode", T.StringType(), False),
@@ -37,58 +42,95 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+@dataclass
+class PendingWrite:
+    """Data written to its own folder but not yet visible."""
+
+    table_name: str
+    version: int
+    path: str
+    mode: str
+    rows: int
+    tag: str | None
+
+
+class Transaction:
+    """Collects writes; `commit()` publishes all of them with one log record."""
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.pending: list[PendingWrite] = []
+
+    def replace(self, name: str, df: DataFrame, tag: str | None = None,
+                partition_by: list[str] | None = None) -> int:
+        return self._add(name, df, "replace", tag, partition_by)
+
+    def append(self, name: str, df: DataFrame, tag: str | None = None,
+               partition_by: list[str] | None = None) -> int:
+        return self._add(name, df, "append", tag, partition_by)
+
+    def _add(self, name, df, mode, tag, partition_by) -> int:
+        already = sum(1 for p in self.pending if p.table_name == name)
+        version = (self.store.latest_version(name) or 0) + 1 + already
+        pending = self.store._write_data(name, version, df, mode, tag, partition_by)
+        self.pending.append(pending)
+        return pending.rows
+
+    def commit(self) -> None:
+        if self.pending:
+            self.store._commit(self.pending)
+        self.pending = []
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """`fresh=True` declares `root` a new, empty folder, so no table needs looking up."""
+        """`fresh=True` declares `root` a new, empty folder, so the log needs no reading."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._fresh = fresh
-        self._known: dict[str, list] = {}
+        self._log: list[Row] | None = [] if fresh else None
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_log"
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/_commits"
+    def _records(self) -> list[Row]:
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
+            except AnalysisException:
+                log = []
+            self._log = sorted(log, key=lambda r: (r["committed_at"], r["version"]))
+        return self._log
 
-    def commits(self, name: str) -> DataFrame | None:
-        """All commit records of a table, or None if it was never written."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path(name))
-        except AnalysisException:
-            return None
+    def refresh(self) -> None:
+        """Forget cached commit records (another job may have committed since)."""
+        self._log = None
 
-    def _commit_rows(self, name: str) -> list:
-        if name in self._known:
-            return self._known[name]
-        if self._fresh:
-            rows: list = []
-        else:
-            commits = self.commits(name)
-            rows = [] if commits is None else sorted(commits.collect(), key=lambda r: r["version"])
-        self._known[name] = rows
-        return rows
+    def _commit_rows(self, name: str) -> list[Row]:
+        return [r for r in self._records() if r["table_name"] == name]
 
     def exists(self, name: str) -> bool:
         return bool(self._commit_rows(name))
 
     def latest_version(self, name: str) -> int | None:
         rows = self._commit_rows(name)
-        return rows[-1]["version"] if rows else None
+        return max(r["version"] for r in rows) if rows else None
 
-    def _visible_paths(self, name: str) -> list[str]:
-        rows = self._commit_rows(name)
+    def _visible(self, name: str) -> list[Row]:
+        rows = sorted(self._commit_rows(name), key=lambda r: r["version"])
         if not rows:
             return []
-        # A snapshot write hides every earlier part; appends after it add parts.
-        start = max((i for i, r in enumerate(rows) if r["mode"] == "snapshot"), default=0)
-        return [r["path"] for r in rows[start:]]
+        start = max((i for i, r in enumerate(rows) if r["mode"] == "replace"), default=0)
+        return rows[start:]
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
-        """The committed contents of a table, or None when it does not exist."""
-        paths = self._visible_paths(name)
+        """The committed contents of a table, or None when it was never committed."""
+        paths = [r["path"] for r in self._visible(name)]
         if not paths:
             return None
         reader = self.spark.read
@@ -96,40 +138,48 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
-    def tags(self, name: str) -> list[str]:
-        """Tags of all commits in order (used to record which runs completed)."""
-        return [r["tag"] for r in self._commit_rows(name)]
+    def row_count(self, name: str) -> int:
+        """Rows visible now, from commit records alone (no data scan)."""
+        return int(sum(r["rows"] or 0 for r in self._visible(name)))
+
+    def tags(self, name: str) -> list[str | None]:
+        """Tags of a table's commits in version order."""
+        return [r["tag"] for r in sorted(self._commit_rows(name), key=lambda r: r["version"])]
 
-    def _write(self, name: str, df: DataFrame, mode: str, tag: str | None,
-               partition_by: list[str] | None) -> int:
-        version = (self.latest_version(name) or 0) + 1
-        path = f"{self.table_path(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = obs.get["rows"]
-        values = (version, path, mode, rows, _dt.datetime.now(_dt.UTC).replace(tzinfo=None), tag)
-        record = self.spark.createDataFrame([values], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
-        self._known[name] = self._commit_rows(name) + [T.Row(**dict(zip(COMMIT_SCHEMA.names, values)))]
-        return rows
+    def transaction(self) -> Transaction:
+        return Transaction(self)
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
                 partition_by: list[str] | None = None) -> int:
         """Make `df` the whole contents of the table; returns the rows written."""
-        return self._write(name, df, "snapshot", tag, partition_by)
+        txn = self.transaction()
+        rows = txn.replace(name, df, tag, partition_by)
+        txn.commit()
+        return rows
 
     def append(self, name: str, df: DataFrame, tag: str | None = None,
                partition_by: list[str] | None = None) -> int:
         """Add `df` to the table, creating it on first use; returns the rows written."""
-        return self._write(name, df, "append", tag, partition_by)
+        txn = self.transaction()
+        rows = txn.append(name, df, tag, partition_by)
+        txn.commit()
+        return rows
 
-    def row_count(self, name: str) -> int:
-        """Rows visible now, from commit records alone (no data scan)."""
-        rows = self._commit_rows(name)
-        if not rows:
-            return 0
-        start = max((i for i, r in enumerate(rows) if r["mode"] == "snapshot"), default=0)
-        return int(sum(r["rows"] or 0 for r in rows[start:]))
+    def _write_data(self, name: str, version: int, df: DataFrame, mode: str, tag: str | None,
+                    partition_by: list[str] | None) -> PendingWrite:
+        path = f"{self.table_path(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return PendingWrite(name, version, path, mode, int(obs.get["rows"]), tag)
+
+    def _commit(self, pending: list[PendingWrite]) -> None:
+        txn = uuid.uuid4().hex
+        now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
+        rows = [(txn, p.table_name, p.version, p.path, p.mode, p.rows, now, p.tag) for p in pending]
+        record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._log is not None:
+            self._log = self._log + [Row(**dict(zip(COMMIT_SCHEMA.names, r))) for r in rows]
