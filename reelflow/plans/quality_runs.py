@@ -38,8 +38,12 @@ def _by_model(rules: list[quality.Rule]) -> dict[str, list[quality.Rule]]:
 
 
 def evaluate(build: LoadBuild, rules: list[quality.Rule]) -> tuple[DataFrame, DataFrame]:
-    """(row rule counts, failing value counts) for all rules over the models of `build`."""
-    spark = build._title_loads.sparkSession
+    """(row rule counts, failing value counts) for all rules over the models of `build`.
+
+    `build` is anything with a `model(name) -> DataFrame` method: full builds of a load
+    (`LoadBuild`) or the tables of a store.
+    """
+    spark = SparkSession.getActiveSession()
     rows, values = [], []
     for model, model_rules in _by_model(rules).items():
         df = build.model(model)
