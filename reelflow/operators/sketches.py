@@ -1,0 +1,82 @@
+"""Frequent items in one pass: a mergeable Misra-Gries summary.
+
+Each partition folds its values into at most `capacity` counters; whenever the
+counter table grows past a bound it subtracts the (capacity + 1)-th largest count
+from every counter and drops the ones that reach zero. Every counter then
+under-counts its value by at most n / (capacity + 1), where n is the partition's
+row count, and summing the partition summaries keeps that bound for the whole table
+(Agarwal et al., "Mergeable Summaries", 2012). Only the summaries are shuffled, never
+the rows, so a value held by a third of the table costs no more than any other.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SUMMARY_SCHEMA = "value string, count long, is_total boolean"
+
+
+def _prune(counts: Counter, capacity: int) -> Counter:
+    if len(counts) <= capacity:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[capacity]
+    return Counter({v: c - cut for v, c in counts.items() if c > cut})
+
+
+def _summaries(column: str, capacity: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        total = 0
+        for pdf in batches:
+            values = pdf[column]
+            total += len(values)
+            counts.update(values.dropna().value_counts().to_dict())
+            if len(counts) > 4 * capacity:
+                counts = _prune(counts, capacity)
+        counts = _prune(counts, capacity)
+        rows = [(v, int(c), False) for v, c in counts.items()]
+        rows.append((None, int(total), True))
+        yield pd.DataFrame(rows, columns=["value", "count", "is_total"])
+
+    return summarise
+
+
+def merged_summary(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """(is_total, value, count): summed partition summaries plus the total row count row.
+
+    Each count is at most total / (capacity + 1) below the exact count; any value whose
+    exact count exceeds that bound is present. The table has at most `capacity` rows
+    per input partition.
+    """
+    return (
+        df.select(F.col(column).cast("string").alias(column))
+        .mapInPandas(_summaries(column, capacity), SUMMARY_SCHEMA)
+        .groupBy("is_total", "value")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """Values holding at least `share` of the rows, with counts at most `error` of the rows low.
+
+    Values with a share below `share - error` are never reported. The answer has at most
+    1 / (share - error) rows, so it is returned as a small local table.
+    """
+    capacity = int(1.0 / error) + 1
+    merged = merged_summary(df, column, capacity).persist()
+    try:
+        total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+        floor = (share - error) * total
+        found = merged.where(~F.col("is_total") & (F.col("count") >= F.lit(floor))).select("value", "count")
+        return df.sparkSession.createDataFrame(found.collect(), "value string, count long")
+    finally:
+        merged.unpersist()

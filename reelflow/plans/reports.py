@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.columns import missing_to_null, split_pieces, upper_trim
+from reelflow.operators import sketches
 from reelflow.plans import models
 from reelflow.plans.context import Catalog
 from reelflow.plans.sql_parts import nullify, pct, with_latest
@@ -478,3 +479,10 @@ SELECT load_id, _loaded_at,
             WHEN date_diff('second', CAST(load_id AS TIMESTAMP), _loaded_at) > 86400 THEN 'late'
             ELSE 'on_time' END AS status
 FROM loads"""
+
+
+def approx_top_people(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
+    """People credited on at least 1% of stage credits, counted in one pass within 0.05%."""
+    credits = models.credits_stage(Catalog(spark, root).raw_credits_latest)
+    found = sketches.heavy_hitters(credits, "name", share, error)
+    return found.select(F.col("value").alias("name"), F.col("count").cast("double").alias("approx_credits"))
