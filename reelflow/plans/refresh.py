@@ -66,7 +66,7 @@ def refresh_actors(target: DataFrame | None, build: LoadBuild) -> DataFrame:
 def refresh_actors_lookback(target: DataFrame | None, build: LoadBuild) -> DataFrame:
     """Recompute only pairs already in the target and updated within a day of the run.
 
-    New pairs are never inserted; this is the refresh as originally specified.
+    New pairs are never inserted, and a pair that misses the window keeps its old count.
     """
     if target is None:
         return build.actors

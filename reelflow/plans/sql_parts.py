@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the layer queries return.
+"""Shared pieces of the DuckDB SQL that states what the layer queries return.
 
 The SQL is written for DuckDB over views named after the load tables
 (`title_loads`, `credit_loads`, `landed_files`, `quality_rules`). It restates each
