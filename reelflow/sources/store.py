@@ -20,6 +20,7 @@ One writer per store is assumed, as with one scheduled daily run.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType(), True),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("tag", T.StringType(), True),
+        T.StructField("schema_json", T.StringType(), True),
     ]
 )
 
@@ -52,6 +54,7 @@ class PendingWrite:
     mode: str
     rows: int
     tag: str | None
+    schema_json: str | None = None
 
 
 class Transaction:
@@ -130,13 +133,16 @@ class TableStore:
 
     def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame | None:
         """The committed contents of a table, or None when it was never committed."""
-        paths = [r["path"] for r in self._visible(name)]
-        if not paths:
+        visible = self._visible(name)
+        if not visible:
             return None
         reader = self.spark.read
+        if schema is None and visible[-1]["schema_json"]:
+            # The schema written last; an empty write leaves no file to infer it from.
+            schema = T.StructType.fromJson(json.loads(visible[-1]["schema_json"]))
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        return reader.parquet(*[r["path"] for r in visible])
 
     def row_count(self, name: str) -> int:
         """Rows visible now, from commit records alone (no data scan)."""
@@ -173,12 +179,12 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return PendingWrite(name, version, path, mode, int(obs.get["rows"]), tag)
+        return PendingWrite(name, version, path, mode, int(obs.get["rows"]), tag, df.schema.json())
 
     def _commit(self, pending: list[PendingWrite]) -> None:
         txn = uuid.uuid4().hex
         now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-        rows = [(txn, p.table_name, p.version, p.path, p.mode, p.rows, now, p.tag) for p in pending]
+        rows = [(txn, p.table_name, p.version, p.path, p.mode, p.rows, now, p.tag, p.schema_json) for p in pending]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         if self._log is not None:
