@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.session import cut_lineage
+
 # Titles whose cast exceeds this many people are handled without listing their pairs.
 HEAVY_CAST = 1000
 
@@ -139,9 +141,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     `nodes` has a `name` column; `edges` has `src`, `dst`. Alternates large-star and
     small-star until the edge set stops changing.
     """
-    current = edges.checkpoint(eager=True)
+    current = cut_lineage(edges)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
+        nxt = cut_lineage(_small_star(_large_star(current)))
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
@@ -170,23 +172,23 @@ def random_walk_rank(members: DataFrame, multi_pairs: DataFrame, damping: float
     `multi_pairs` (name_a, name_b, titles_together >= 2) so each neighbour counts once.
     """
     spark = members.sparkSession
-    m = members.select("id", "name").distinct()
+    m = cut_lineage(members.select("id", "name").distinct())
     sizes = _cast_sizes(m)
     excess = multi_pairs.select("name_a", "name_b", (F.col("titles_together") - 1).alias("extra"))
-    excess_both = excess.select(F.col("name_a").alias("v"), F.col("name_b").alias("u"), "extra").unionByName(
+    excess_both = cut_lineage(excess.select(F.col("name_a").alias("v"), F.col("name_b").alias("u"), "extra").unionByName(
         excess.select(F.col("name_b").alias("v"), F.col("name_a").alias("u"), "extra")
-    ).checkpoint(eager=True)
+    ))
     through_titles = m.join(sizes, "id").groupBy("name").agg(
         F.sum(F.col("cast") - 1).alias("via_titles"), F.count(F.lit(1)).alias("titles")
     )
     extra_per = excess_both.groupBy("v").agg(F.sum("extra").alias("extra"))
-    nodes = through_titles.join(extra_per, through_titles["name"] == extra_per["v"], "left").select(
+    nodes = cut_lineage(through_titles.join(extra_per, through_titles["name"] == extra_per["v"], "left").select(
         "name", "titles", (F.col("via_titles") - F.coalesce("extra", F.lit(0))).alias("deg")
-    ).checkpoint(eager=True)
+    ))
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "name string, score double")
-    rank = nodes.select("name", "deg", "titles", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
+    rank = cut_lineage(nodes.select("name", "deg", "titles", F.lit(1.0 / n).alias("r")))
     dangling = rank.where(F.col("deg") == 0).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         share = rank.select("name", F.when(F.col("deg") > 0, F.col("r") / F.col("deg")).otherwise(0.0).alias("x"))
@@ -208,7 +210,7 @@ def random_walk_rank(members: DataFrame, multi_pairs: DataFrame, damping: float
             )
         )
         # Each round reads the last one several times, so its lineage is cut every round.
-        nxt = nxt.checkpoint(eager=True)
+        nxt = cut_lineage(nxt)
         stats = nxt.agg(
             F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("r"))), F.lit(0.0)).alias("dangling"),

@@ -9,6 +9,7 @@ from reelflow.operators import graph
 from reelflow.plans import models
 from reelflow.plans.context import Catalog
 from reelflow.plans.sql_parts import TOKEN_LIST_SQL
+from reelflow.session import cut_lineage
 
 
 def _actor_memberships(spark: SparkSession, root: str) -> DataFrame:
@@ -23,14 +24,14 @@ def costar_pairs(spark: SparkSession, root: str, heavy_cast: int = graph.HEAVY_C
 
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     """Each actor's connected community (its least name) and the community's size."""
-    members = _actor_memberships(spark, root).checkpoint(eager=True)
+    members = cut_lineage(_actor_memberships(spark, root))
     labels = graph.connected_components(members.select("name"), graph.star_edges(members))
     return graph.component_sizes(labels)
 
 
 def collaboration_rank(spark: SparkSession, root: str, heavy_cast: int = graph.HEAVY_CAST) -> DataFrame:
     """Each actor's damped random-walk rank in the co-acting network (scores sum to 1)."""
-    members = _actor_memberships(spark, root).checkpoint(eager=True)
+    members = cut_lineage(_actor_memberships(spark, root))
     multi = graph.shared_title_counts(members, 2, heavy_cast)
     return graph.random_walk_rank(members, multi)
 

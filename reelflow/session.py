@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so load stamps mean the same everywhere,
 # AQE so shuffle sizes, skewed partitions and broadcast choices follow the data
@@ -70,3 +70,18 @@ def fresh_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return f"{shared_root(spark)}/reelflow-runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of `df` in the shared checkpoint folder, computed once.
+
+    The rows are held in memory while the checkpoint is written, so the plan runs a
+    single time; afterwards only the checkpoint files back the result, and a lost
+    executor re-reads them instead of recomputing the lineage.
+    """
+    shared_root(df.sparkSession)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
