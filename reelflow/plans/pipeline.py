@@ -16,70 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import quality
-from reelflow.plans import models, quality_runs
+from reelflow.plans import quality_runs
 from reelflow.plans.context import Catalog
+from reelflow.plans.warehouse import (
+    FACT_TABLES,
+    RAW_TABLES,
+    STAGE_TABLES,
+    StoredModels,
+    build_facts,
+    build_stages,
+    load_raw,
+)
 from reelflow.plans.sql_parts import with_latest
 from reelflow.session import fresh_run_folder
 from reelflow.sources import tables
 from reelflow.sources.store import TableStore
 
-RAW_TABLES = ("titles_raw", "credits_raw")
-STAGE_TABLES = ("show_details_stage", "credits_stage", "scores_votes_stage")
-FACT_TABLES = ("popularity_fact", "actors_dominating_fact", "content_type_share_fact")
 LAYERS = ("raw", "stage", "fact", "test")
 
 
-class StoredModels:
-    """The tables of a store under their model names, for quality rules."""
-
-    def __init__(self, store: TableStore):
-        self.store = store
-
-    def model(self, name: str) -> DataFrame:
-        df = self.store.read(name)
-        if df is None:
-            raise KeyError(f"table {name} has not been written")
-        return df
-
-
-def load_raw(store: TableStore, title_rows: DataFrame, credit_rows: DataFrame) -> dict[str, int]:
-    """Replace both raw tables with one load (missing tokens as NULL), in one commit."""
-    txn = store.transaction()
-    counts = {
-        "titles_raw": txn.replace("titles_raw", tables.raw_titles(title_rows)),
-        "credits_raw": txn.replace("credits_raw", tables.raw_credits(credit_rows)),
-    }
-    txn.commit()
-    return counts
-
-
-def build_stages(store: TableStore, run_ts: _dt.datetime) -> dict[str, int]:
-    """Rebuild the three stages from the stored raw tables."""
-    raw_t, raw_c = store.read("titles_raw"), store.read("credits_raw")
-    txn = store.transaction()
-    counts = {
-        "show_details_stage": txn.replace("show_details_stage", models.show_details_stage(raw_t, run_ts)),
-        "credits_stage": txn.replace("credits_stage", models.credits_stage(raw_c)),
-        "scores_votes_stage": txn.replace("scores_votes_stage", models.scores_votes_stage(raw_t)),
-    }
-    txn.commit()
-    return counts
-
-
-def build_facts(store: TableStore, run_ts: _dt.datetime, only: tuple[str, ...] = FACT_TABLES) -> dict[str, int]:
-    """Full builds of the facts from the stored stages."""
-    details, credits, scores = (store.read(n) for n in STAGE_TABLES)
-    builders = {
-        "popularity_fact": lambda: models.popularity_fact(details, scores, run_ts),
-        "actors_dominating_fact": lambda: models.actors_dominating_fact(details, credits, run_ts),
-        "content_type_share_fact": lambda: models.content_type_share_fact(details, run_ts),
-    }
-    txn = store.transaction()
-    counts = {name: txn.replace(name, builders[name]()) for name in FACT_TABLES if name in only}
-    txn.commit()
-    return counts
-
-
 def run_tests(store: TableStore, rules_df: DataFrame, audits: TableStore,
               models_: tuple[str, ...] | None = None) -> DataFrame:
     """Evaluate the rules (optionally of some models) over stored tables; write audits."""

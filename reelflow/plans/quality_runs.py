@@ -79,6 +79,27 @@ def suite_report(rules_df: DataFrame, build: LoadBuild) -> DataFrame:
     )
 
 
+class CachedModels:
+    """Models of a build kept in memory (spilling to disk) while several jobs reuse them.
+
+    Cached rows are recomputed from their lineage if an executor is lost.
+    """
+
+    def __init__(self, build):
+        self.build = build
+        self.held: dict[str, DataFrame] = {}
+
+    def model(self, name: str) -> DataFrame:
+        if name not in self.held:
+            self.held[name] = self.build.model(name).persist()
+        return self.held[name]
+
+    def release(self) -> None:
+        for df in self.held.values():
+            df.unpersist()
+        self.held = {}
+
+
 def _rule_subset(cat: Catalog, test: str) -> tuple[DataFrame, list[quality.Rule]]:
     rules_df = cat.quality_rules.where(F.col("test") == test)
     return rules_df, quality.read_rules(rules_df)
@@ -121,7 +142,10 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-freshness rule with its failures and pass / warn / error status."""
+    """Every non-freshness rule with its failures and pass / warn / error status.
+
+    Each model is scanned twice: once for all its row rules, once for all its value rules.
+    """
     cat = Catalog(spark, root)
     return suite_report(cat.quality_rules, cat.latest)
 
@@ -171,9 +195,13 @@ def store_failures(spark: SparkSession, root: str) -> DataFrame:
     """Write each failing rule's offending rows or values to its own audit table."""
     cat = Catalog(spark, root)
     rules_df = cat.quality_rules.where(F.col("test") != "freshness")
-    report = suite_report(rules_df, cat.latest).collect()
-    store = TableStore(spark, fresh_run_folder(spark, "audits"), fresh=True)
-    return write_audits(store, cat.latest, report, quality.read_rules(rules_df))
+    models = CachedModels(cat.latest)
+    try:
+        report = suite_report(rules_df, models).collect()
+        store = TableStore(spark, fresh_run_folder(spark, "audits"), fresh=True)
+        return write_audits(store, models, report, quality.read_rules(rules_df))
+    finally:
+        models.release()
 
 
 def freshness_report(rules_df: DataFrame, sources: dict[str, DataFrame], run_ts: _dt.datetime) -> DataFrame:
