@@ -37,10 +37,14 @@ LAYERS = ("raw", "stage", "fact", "test")
 
 def run_tests(store: TableStore, rules_df: DataFrame, audits: TableStore,
               models_: tuple[str, ...] | None = None) -> DataFrame:
-    """Evaluate the rules (optionally of some models) over stored tables; write audits."""
+    """Evaluate the rules (optionally of some models) over stored tables; write audits.
+
+    Rules of a table that is not in the store (a fact withheld by the gate with no
+    previous version) are not evaluated.
+    """
     rules_df = rules_df.where(F.col("test") != "freshness")
-    if models_ is not None:
-        rules_df = rules_df.where(F.col("model").isin(*models_))
+    present = [m for m in (models_ or RAW_TABLES + STAGE_TABLES + FACT_TABLES) if store.exists(m)]
+    rules_df = rules_df.where(F.col("model").isin(*present))
     stored = StoredModels(store)
     report = quality_runs.suite_report(rules_df, stored)
     rows = report.collect()
@@ -174,3 +178,21 @@ c AS (SELECT _loaded_at, CAST(count(*) AS BIGINT) AS n FROM credit_loads GROUP B
 SELECT t._loaded_at, t.load_id, t.n AS titles_rows, c.n AS credits_rows FROM t JOIN c USING (_loaded_at)"""
 
 MATERIALIZE_TABLE_SQL = with_latest("SELECT * FROM details")
+
+
+def gated_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run with the quality gate on: which tables were written, with their rows.
+
+    Raw and stage rules run before the facts; a fact whose raw or stage inputs fail an
+    error-level rule is withheld and keeps its previous version (here: none), so its
+    `written` is false and `rows` NULL.
+    """
+    cat = Catalog(spark, root)
+    store = TableStore(spark, fresh_run_folder(spark, "gated_run"), fresh=True)
+    result = run_daily(spark, cat, store, gate=True)
+    rows = result["rows"]
+    order = RAW_TABLES + STAGE_TABLES + FACT_TABLES
+    return spark.createDataFrame(
+        [(name, name in rows, rows.get(name)) for name in order],
+        "table_name string, written boolean, rows bigint",
+    )

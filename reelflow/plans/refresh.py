@@ -258,3 +258,19 @@ SELECT d.id, d.title, d.type, d.description, d.release_year, d.genres, d.runtime
        s.imdb_id, s.imdb_score, s.imdb_votes, s.tmdb_popularity, s.tmdb_score, d._loaded_at AS _updated_at
 FROM d JOIN last ON d.id = last.id AND d._loaded_at = last.m
 LEFT JOIN s ON s.id = d.id AND s._loaded_at = d._loaded_at"""
+
+
+def fact_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed version of each fact during a replay of all loads, from the commit log.
+
+    One row per fact and run: the version number, the run time it was stamped with and
+    its row count, read from commit records without scanning the tables.
+    """
+    store = TableStore(spark, fresh_run_folder(spark, "replay_versions"), fresh=True)
+    replay_loads(spark, root, store)
+    rows = [
+        (name, int(r["version"]), _dt.datetime.fromisoformat(r["tag"]), int(r["rows"]))
+        for name in FACT_KEYS
+        for r in store._commit_rows(name)
+    ]
+    return spark.createDataFrame(rows, "fact string, version bigint, run_ts timestamp_ntz, rows bigint")
