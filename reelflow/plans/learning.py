@@ -76,7 +76,7 @@ def train_genre_tagger(labelled: DataFrame, thresholds=(0.1, 0.15, 0.2, 0.3)):
     pairs = features.transform(labelled).select("id", "features", F.explode("labels").alias("genre")).join(
         F.broadcast(mapping), "genre"
     ).withColumn("label", F.col("label").cast("double"))
-    model = LogisticRegression(family="multinomial", maxIter=60, regParam=0.002, elasticNetParam=0.0).fit(pairs)
+    model = LogisticRegression(family="multinomial", maxIter=30, regParam=0.002, elasticNetParam=0.0).fit(pairs)
     scored = score_genres(features, model, labelled, mapping).persist()
     actual = labelled.select("id", F.explode("labels").alias("genre"))
     best = max(thresholds, key=lambda t: micro_f1(tagged(scored, t), actual))
@@ -133,7 +133,7 @@ def train_score_model(train: DataFrame):
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
         CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0),
         VectorAssembler(inputCols=imputed + ["no_tmdb_score", "is_show", "genre_vec"], outputCol="features"),
-        GBTRegressor(labelCol="imdb_score", featuresCol="features", maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
+        GBTRegressor(labelCol="imdb_score", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.15, seed=7),
     ]
     return Pipeline(stages=stages).fit(train)
 
