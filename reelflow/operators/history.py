@@ -82,19 +82,19 @@ def version_history(rows: DataFrame, times: Sequence[_dt.datetime], key: str,
         .groupBy(*cols)
         .agg(F.collect_set("load_idx").alias("loads"))
     )
-    # Loads where a line appears or disappears relative to the load before.
-    boundaries = lines.select(
-        key,
-        F.explode(
-            F.filter(
-                F.sequence(F.lit(1), F.lit(max(n - 1, 1))),
-                lambda i: (i < n) & (F.array_contains("loads", i) != F.array_contains("loads", i - 1)),
-            )
-        ).alias("load_idx"),
-    ).distinct().withColumn("changed", F.lit(True))
+    # Loads where a line appears or disappears relative to the load before, found from
+    # the line's own loads: a load whose predecessor lacks the line, and the load after
+    # one whose successor lacks it. Work per line grows with its loads, not all loads.
+    appears = F.filter("loads", lambda i: (i > 0) & ~F.array_contains("loads", i - 1))
+    leaves = F.transform(
+        F.filter("loads", lambda i: (i + 1 < n) & ~F.array_contains("loads", i + 1)), lambda i: i + 1
+    )
+    boundaries = lines.select(key, F.explode(F.concat(appears, leaves)).alias("load_idx")).distinct().withColumn(
+        "changed", F.lit(True)
+    )
     present = lines.select(key, F.explode("loads").alias("load_idx")).distinct()
     w = Window.partitionBy(key).orderBy("load_idx")
-    starts = (
+    flagged = (
         present.join(boundaries, [key, "load_idx"], "left")
         .withColumn("prev_idx", F.lag("load_idx").over(w))
         .withColumn(
@@ -104,7 +104,7 @@ def version_history(rows: DataFrame, times: Sequence[_dt.datetime], key: str,
         )
         .withColumn("version", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    versions = starts.groupBy(key, "version").agg(
+    versions = flagged.groupBy(key, "version").agg(
         F.min("load_idx").alias("first_idx"), F.max("load_idx").alias("last_idx")
     )
     bounds = versions.join(
