@@ -317,3 +317,35 @@ SELECT r.rule_id, r.model, n.m AS max_loaded_at,
             WHEN date_diff('second', n.m, TIMESTAMP '2026-03-05 04:00:00') <= r.error_after_hours * 3600 THEN 'warn'
             ELSE 'error' END AS status
 FROM quality_rules r JOIN newest n ON r.model = n.model WHERE r.test = 'freshness'"""
+
+
+def _inner(sql: str) -> str:
+    return f"({sql.strip()})"
+
+
+QUALITY_CHECK_SUITE_SQL = f"""
+SELECT r.rule_id, r.model, r.column_name, r.test, r.severity, f.failures,
+       CASE WHEN f.failures = 0 THEN 'pass' ELSE r.severity END AS status
+FROM quality_rules r JOIN (
+  SELECT rule_id, CAST(failing_rows AS BIGINT) AS failures FROM {_inner(CHECK_NOT_NULL_SQL)}
+  UNION ALL SELECT rule_id, failing_rows FROM {_inner(CHECK_ACCEPTED_RANGE_SQL)}
+  UNION ALL
+  SELECT q.rule_id, CAST(count(v.rule_id) AS BIGINT)
+  FROM quality_rules q LEFT JOIN (
+    SELECT rule_id FROM {_inner(CHECK_UNIQUE_SQL)}
+    UNION ALL SELECT rule_id FROM {_inner(CHECK_ACCEPTED_VALUES_SQL)}) v ON q.rule_id = v.rule_id
+  WHERE q.test IN ('unique', 'accepted_values') GROUP BY q.rule_id
+) f ON r.rule_id = f.rule_id
+WHERE r.test <> 'freshness'"""
+
+QUALITY_GATE_SQL = f"""
+WITH suite AS {_inner(QUALITY_CHECK_SUITE_SQL)},
+upstream(model, source) AS (VALUES
+  ('popularity_fact', 'titles_raw'), ('popularity_fact', 'show_details_stage'),
+  ('popularity_fact', 'scores_votes_stage'),
+  ('actors_dominating_fact', 'titles_raw'), ('actors_dominating_fact', 'credits_raw'),
+  ('actors_dominating_fact', 'show_details_stage'), ('actors_dominating_fact', 'credits_stage'),
+  ('content_type_share_fact', 'titles_raw'), ('content_type_share_fact', 'show_details_stage'))
+SELECT u.model, CAST(count(s.rule_id) AS BIGINT) AS blocking_rules, count(s.rule_id) = 0 AS written
+FROM upstream u LEFT JOIN suite s ON s.model = u.source AND s.status = 'error'
+GROUP BY u.model"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.columns import missing_to_null
 from reelflow.operators import history, incremental
 from reelflow.plans.context import Catalog, LoadBuild
-from reelflow.plans.sql_parts import RAW_TITLE_COLUMNS_SQL, clean_list, to_long, with_latest_and_previous
+from reelflow.plans.sql_parts import RAW_TITLE_COLUMNS_SQL, clean_list, to_long, with_latest, with_latest_and_previous
 from reelflow.session import fresh_run_folder
 from reelflow.sources import tables
 from reelflow.sources.store import TableStore
@@ -274,3 +274,60 @@ def fact_version_history(spark: SparkSession, root: str) -> DataFrame:
         for r in store._commit_rows(name)
     ]
     return spark.createDataFrame(rows, "fact string, version bigint, run_ts timestamp_ntz, rows bigint")
+
+
+def _same(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in tables.TITLE_COLUMNS)
+
+
+_OTHER_COLUMNS = [c for c in tables.TITLE_COLUMNS if c != "id"]
+
+TITLE_CHANGE_DETECTION_SQL = f"""
+WITH raw AS (SELECT _loaded_at, {RAW_TITLE_COLUMNS_SQL} FROM title_loads),
+times AS (SELECT max(_loaded_at) AS t,
+                 (SELECT max(_loaded_at) FROM title_loads
+                  WHERE _loaded_at < (SELECT max(_loaded_at) FROM title_loads)) AS tp FROM title_loads),
+p AS (SELECT {', '.join(tables.TITLE_COLUMNS)} FROM raw WHERE id IS NOT NULL AND _loaded_at = (SELECT tp FROM times)),
+l AS (SELECT {', '.join(tables.TITLE_COLUMNS)} FROM raw WHERE id IS NOT NULL AND _loaded_at = (SELECT t FROM times)),
+pc AS (SELECT *, count(*) AS n FROM p GROUP BY ALL),
+lc AS (SELECT *, count(*) AS n FROM l GROUP BY ALL),
+lines AS (SELECT coalesce(pc.id, lc.id) AS id, coalesce(pc.n, 0) AS pn, coalesce(lc.n, 0) AS ln
+          FROM pc FULL OUTER JOIN lc ON {_same('pc', 'lc')}),
+per AS (SELECT id, sum(pn) AS pl, sum(ln) AS ll, max(CASE WHEN pn <> ln THEN 1 ELSE 0 END) AS d
+        FROM lines GROUP BY id),
+status AS (SELECT id, CASE WHEN pl = 0 THEN 'inserted' WHEN ll = 0 THEN 'deleted'
+                           WHEN d = 1 THEN 'updated' END AS status, pl, ll FROM per),
+cols AS (SELECT p.id, CAST({' + '.join(f'CAST(p.{c} IS DISTINCT FROM l.{c} AS INTEGER)' for c in _OTHER_COLUMNS)} AS INTEGER) AS n
+         FROM p JOIN l ON p.id = l.id)
+SELECT s.id, s.status, CASE WHEN s.status = 'updated' AND s.pl = 1 AND s.ll = 1 THEN c.n END AS changed_columns
+FROM status s LEFT JOIN cols c ON s.id = c.id AND s.pl = 1 AND s.ll = 1
+WHERE s.status IS NOT NULL"""
+
+INCREMENTAL_CHANGED_GROUPS_SQL = with_latest(f"""
+, changed AS (SELECT id FROM {"(" + TITLE_CHANGE_DETECTION_SQL.strip() + ")"} WHERE status IN ('inserted', 'updated')),
+touched AS (SELECT DISTINCT trim(u.piece) AS genre
+            FROM (SELECT * FROM details WHERE genres IS NOT NULL AND id IN (SELECT id FROM changed)) d,
+                 unnest(string_split(d.genres, ',')) AS u(piece))
+SELECT * FROM shares WHERE genre IN (SELECT genre FROM touched)""").replace("\n, changed AS", ",\nchanged AS")
+
+TITLE_HISTORY_SCD2_SQL = f"""
+WITH raw AS (SELECT _loaded_at, {RAW_TITLE_COLUMNS_SQL} FROM title_loads),
+loads AS (SELECT _loaded_at, CAST(row_number() OVER (ORDER BY _loaded_at) - 1 AS INTEGER) AS idx,
+                 lead(_loaded_at) OVER (ORDER BY _loaded_at) AS next_at
+          FROM (SELECT DISTINCT _loaded_at FROM title_loads)),
+dl AS (SELECT DISTINCT l.idx, {', '.join('r.' + c for c in tables.TITLE_COLUMNS)}
+       FROM raw r JOIN loads l ON r._loaded_at = l._loaded_at WHERE r.id IS NOT NULL),
+n AS (SELECT id, idx, count(*) AS lines FROM dl GROUP BY id, idx),
+matched AS (SELECT a.id, a.idx, count(*) AS both_lines FROM dl a JOIN dl b
+            ON b.idx = a.idx - 1 AND {_same('a', 'b')} GROUP BY a.id, a.idx),
+flags AS (
+  SELECT n.id, n.idx,
+         CASE WHEN p.id IS NULL THEN 1
+              WHEN n.lines = p.lines AND coalesce(m.both_lines, 0) = n.lines THEN 0 ELSE 1 END AS starts
+  FROM n LEFT JOIN n p ON p.id = n.id AND p.idx = n.idx - 1
+  LEFT JOIN matched m ON m.id = n.id AND m.idx = n.idx),
+versions AS (SELECT id, idx, sum(starts) OVER (PARTITION BY id ORDER BY idx) AS v FROM flags),
+spans AS (SELECT id, v, min(idx) AS first_idx, max(idx) AS last_idx FROM versions GROUP BY id, v)
+SELECT f._loaded_at AS valid_from, t.next_at AS valid_to, {', '.join('d.' + c for c in tables.TITLE_COLUMNS)}
+FROM spans s JOIN loads f ON f.idx = s.first_idx JOIN loads t ON t.idx = s.last_idx
+JOIN dl d ON d.id = s.id AND d.idx = s.first_idx"""
