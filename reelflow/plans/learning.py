@@ -103,7 +103,8 @@ def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
     )
     train = labelled.where(~is_holdout()).persist()
     features, model, mapping, threshold = train_genre_tagger(train)
-    targets = details.select("id", "description").dropDuplicates(["id"])
+    # One text per id, chosen deterministically so a retried task predicts the same tags.
+    targets = details.groupBy("id").agg(F.min("description").alias("description"))
     out = tagged(score_genres(features, model, targets, mapping), threshold)
     train.unpersist()
     return out

@@ -68,7 +68,6 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return f"{shared_root(spark)}/reelflow-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
