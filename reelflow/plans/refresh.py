@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.columns import missing_to_null
 from reelflow.operators import history, incremental
 from reelflow.plans.context import Catalog, LoadBuild
-from reelflow.plans.sql_parts import RAW_TITLE_COLUMNS_SQL, clean_list, to_long, with_latest, with_latest_and_previous
+from reelflow.plans.sql_parts import RAW_CREDIT_COLUMNS_SQL, RAW_TITLE_COLUMNS_SQL, clean_list, to_long, with_latest, with_latest_and_previous
 from reelflow.session import fresh_run_folder
 from reelflow.sources import tables
 from reelflow.sources.store import TableStore
@@ -331,3 +331,45 @@ spans AS (SELECT id, v, min(idx) AS first_idx, max(idx) AS last_idx FROM version
 SELECT f._loaded_at AS valid_from, t.next_at AS valid_to, {', '.join('d.' + c for c in tables.TITLE_COLUMNS)}
 FROM spans s JOIN loads f ON f.idx = s.first_idx JOIN loads t ON t.idx = s.last_idx
 JOIN dl d ON d.id = s.id AND d.idx = s.first_idx"""
+
+
+def credit_line_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Credit lines whose count changed between the two latest credit loads.
+
+    Credits have no key of their own, so lines are compared whole (id, name, character,
+    role; tokens as NULL, NULL equal to NULL): 'inserted' lines are new, 'deleted' lines
+    are gone, 'recounted' lines appear a different number of times.
+    """
+    cat = Catalog(spark, root)
+    times = tables.load_times(cat.credit_loads)
+    prev_t, last_t = (times[-2], times[-1]) if len(times) >= 2 else (None, times[-1] if times else None)
+    cols = list(tables.CREDIT_COLUMNS)
+    prev = tables.raw_credits(tables.rows_of_load(cat.credit_loads, prev_t)).select(*cols, F.lit(0).alias("side"))
+    last = tables.raw_credits(tables.rows_of_load(cat.credit_loads, last_t)).select(*cols, F.lit(1).alias("side"))
+    counts = prev.unionByName(last).groupBy(*cols).agg(
+        F.count_if(F.col("side") == 0).alias("previous_lines"), F.count_if(F.col("side") == 1).alias("latest_lines")
+    )
+    status = (
+        F.when(F.col("previous_lines") == 0, "inserted")
+        .when(F.col("latest_lines") == 0, "deleted")
+        .otherwise("recounted")
+    )
+    return counts.where(F.col("previous_lines") != F.col("latest_lines")).select(
+        *cols, status.alias("status"), "previous_lines", "latest_lines"
+    )
+
+
+CREDIT_LINE_CHANGES_SQL = f"""
+WITH raw AS (SELECT _loaded_at, {RAW_CREDIT_COLUMNS_SQL} FROM credit_loads),
+times AS (SELECT max(_loaded_at) AS t,
+                 (SELECT max(_loaded_at) FROM credit_loads
+                  WHERE _loaded_at < (SELECT max(_loaded_at) FROM credit_loads)) AS tp FROM credit_loads),
+c AS (SELECT id, name, character, role,
+             CAST(count_if(_loaded_at = (SELECT tp FROM times)) AS BIGINT) AS previous_lines,
+             CAST(count_if(_loaded_at = (SELECT t FROM times)) AS BIGINT) AS latest_lines
+      FROM raw WHERE _loaded_at IN ((SELECT t FROM times), (SELECT tp FROM times))
+      GROUP BY id, name, character, role)
+SELECT id, name, character, role,
+       CASE WHEN previous_lines = 0 THEN 'inserted' WHEN latest_lines = 0 THEN 'deleted' ELSE 'recounted' END AS status,
+       previous_lines, latest_lines
+FROM c WHERE previous_lines <> latest_lines"""
