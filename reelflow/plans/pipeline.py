@@ -126,6 +126,8 @@ def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     store = TableStore(spark, fresh_run_folder(spark, "snapshot_load"), fresh=True)
     events = sorted(set(cat.load_times) & set(tables.load_times(cat.credit_loads)))
+    # The batch of each load: one row per load time, so a bounded lookup.
+    batch_of = {r[0]: r[1] for r in cat.title_loads.groupBy("_loaded_at").agg(F.max("load_id")).collect()}
     report = []
     for at in events:
         titles = tables.rows_of_load(cat.title_loads, at)
@@ -134,8 +136,7 @@ def snapshot_load(spark: SparkSession, root: str) -> DataFrame:
         t_rows = txn.replace("titles_raw", titles, tag=at.isoformat())
         c_rows = txn.replace("credits_raw", credits, tag=at.isoformat())
         txn.commit()
-        load_id = titles.agg(F.max("load_id")).first()[0]
-        report.append((at, load_id, t_rows, c_rows))
+        report.append((at, batch_of.get(at), t_rows, c_rows))
     return spark.createDataFrame(
         report, "_loaded_at timestamp_ntz, load_id string, titles_rows bigint, credits_rows bigint"
     )
