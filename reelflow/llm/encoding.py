@@ -1,8 +1,8 @@
 """Encode many texts with a tokeniser file, each distinct word once.
 
-Most tokenisers cut a text at white space before they look anything up, so a text's ids
-are its words' ids in a row. Words repeat far more than texts do: a worker keeps the ids
-of the words it has met and encodes only new ones.
+Most tokenisers cut a text into words and signs before they look anything up, so a text's
+ids are its words' ids in a row. Words repeat far more than texts do: a worker keeps the
+ids of the words it has met and encodes only new ones.
 """
 
 from __future__ import annotations
@@ -18,26 +18,29 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The split pattern of tokenisers that cut runs of letters, single digits and runs of other
-# signs apart. Their lower-cased letter runs can skip the normaliser and the pattern.
-LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Latin letters, then signs that neither start a contraction nor compose with a letter.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*.,:;?|()+=@-]*)")
+# The split pattern of tokenisers that cut contractions, runs of letters, single digits and
+# runs of other signs apart, and the same pattern over lower-cased Latin text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[!-/:-@\[-`{-~]+")
+NOT_LATIN = re.compile(r"[^ -~\nÀ-ÖØ-öø-ÿ]|<\|")  # or the start of a special token
 
 
 class WordCache(dict):
-    """The ids of each word as little-endian unsigned 32-bit bytes; emptied once it holds over `most` words."""
+    """The ids of each word as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 500_000):
+    When it holds over `most` words, the later half goes: frequent words were met first.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], most: int = 400_000):
         super().__init__()
         self.encode_words, self.most = encode_words, most
 
     def learn(self, words: set[str]) -> None:
         """Encode what is new among `words` in one call."""
+        if len(self) > self.most:
+            for w in list(self)[self.most // 2 :]:
+                del self[w]
         new = list(words.difference(self))
-        if new and len(self) > self.most:
-            self.clear()
-            new = list(words)
         self.update(zip(new, self.encode_words(new), strict=True))
 
 
@@ -49,50 +52,32 @@ def _packed(encodings: list) -> list[bytes]:
     return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _letter_run_words(model) -> Callable[[list[str]], list[bytes]] | None:
-    """Encode words of plain letters and closing signs by parts, if the tokeniser cuts them there."""
-    from tokenizers import Tokenizer
-
-    spec = json.loads(model.to_str())
-    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
-    kinds = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
-    if [x["type"] for x in steps] != ["Split", "ByteLevel"] or kinds != ["NFC", "Replace", "Lowercase"]:
-        return None
-    if steps[0]["pattern"] != {"Regex": LETTER_RUNS}:
-        return None
-    bare = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": steps[1]}))
-    runs = WordCache(lambda words: _packed(bare.encode_batch_fast(words, add_special_tokens=False)))
-
-    def encode(words: list[str]) -> list[bytes]:
-        cut = [PLAIN_WORD.fullmatch(w) for w in words]
-        parts = [(m[1].lower(), m[2]) if m else None for m in cut]
-        runs.learn({x for p in parts if p for x in p})
-        rest = iter(_packed(model.encode_batch_fast(
-            [w for w, p in zip(words, parts, strict=True) if not p], add_special_tokens=False
-        )))
-        return [runs[p[0]] + runs[p[1]] if p else next(rest) for p in parts]
-
-    return encode
-
-
 @lru_cache(maxsize=4)
 def text_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids (as bytes), without special tokens, for a tokenizers file.
 
-    Words are encoded apart only if the tokeniser drops white space; others get whole texts.
+    Latin texts go through the word cache if the file's tokeniser normalises and splits as
+    `SPLIT` says; other texts, and those of other tokenisers, are encoded whole.
     """
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(path)
-    plain = lambda texts: _packed(model.encode_batch_fast(texts, add_special_tokens=False))
-    one, two, both, gap = plain(["one.", "two", "one. two", " \n\t "])
-    if gap or both != one + two:
-        return plain
-    cache = WordCache(_letter_run_words(model) or plain)
+    whole = lambda texts: _packed(model.encode_batch_fast(texts, add_special_tokens=False))
+    spec = json.loads(model.to_str())
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    kinds = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
+    if (
+        kinds != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in steps] != ["Split", "ByteLevel"]
+        or steps[0]["pattern"] != {"Regex": SPLIT}
+    ):
+        return whole
+    bare = Tokenizer.from_str(json.dumps(spec | {"normalizer": None, "pre_tokenizer": steps[1]}))
+    cache = WordCache(lambda words: _packed(bare.encode_batch_fast(words, add_special_tokens=False)))
 
     def encode(texts: list[str]) -> list[bytes]:
-        cut = [t.replace("\n", " ").split(" ") for t in texts]
-        cache.learn(set().union(*cut))
-        return [b"".join(map(cache.__getitem__, words)) for words in cut]
+        cut = [None if NOT_LATIN.search(t) else LATIN_SPLIT.findall(t.lower()) for t in texts]
+        cache.learn(set().union(*filter(None, cut)))
+        rest = iter(whole([t for t, words in zip(texts, cut, strict=True) if words is None]))
+        return [next(rest) if words is None else b"".join(map(cache.__getitem__, words)) for words in cut]
 
     return encode

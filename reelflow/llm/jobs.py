@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
 from reelflow.llm.packing import pack_documents
+from reelflow.llm.sentencepiece_codec import encode_documents
 from reelflow.llm.sharding import shard_by_bytes
+from reelflow.session import fresh_run_folder
 
 
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +32,19 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def sentencepiece_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the same text."""
+    return encode_documents(table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page into Zstandard-compressed web archives, then read them back record by record."""
+    pages = table(spark, root, "pages")
+    id_type = pages.schema["page_id"].dataType
+    archives = write_archives(pages, fresh_run_folder(spark, "page-archives"))
+    return read_archives(archives, payloads=False).select(
+        F.col("id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"), "url",
+    )
