@@ -9,8 +9,10 @@ from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
 from reelflow.llm.packing import pack_documents
+from reelflow.llm.quality import score_quality, train_quality
 from reelflow.llm.sentencepiece_codec import encode_documents
 from reelflow.llm.sharding import shard_by_bytes
+from reelflow.llm.toxicity import score_toxicity, train_toxicity
 from reelflow.session import fresh_run_folder
 
 
@@ -48,3 +50,23 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(id_type).alias("refers_to"), "url",
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labels of four documents in five.
+
+    The fifth is held out: documents whose id, as text, has a CRC-32 divisible by 5.
+    """
+    docs = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labelled = docs.select("doc_id", "text").join(
+        table(spark, root, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id"
+    )
+    scores = score_toxicity(docs, train_toxicity(labelled))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality, judged by a model that no hand-made label has touched."""
+    docs = table(spark, root, "documents")
+    return score_quality(docs, train_quality(docs))
