@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
+from reelflow.llm.neighbours import nearest_neighbours
 from reelflow.llm.packing import pack_documents
 from reelflow.llm.quality import score_quality, train_quality
 from reelflow.llm.sentencepiece_codec import encode_documents
@@ -70,3 +71,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality, judged by a model that no hand-made label has touched."""
     docs = table(spark, root, "documents")
     return score_quality(docs, train_quality(docs))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
+    vectors = table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
