@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
+from reelflow.llm.near_duplicates import near_duplicate_groups
 from reelflow.llm.neighbours import nearest_neighbours
 from reelflow.llm.packing import pack_documents
 from reelflow.llm.quality import score_quality, train_quality
@@ -77,3 +78,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
     vectors = table(spark, root, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their three-word runs, directly or through others."""
+    return near_duplicate_groups(table(spark, root, "documents"), words=3, percent=90)
