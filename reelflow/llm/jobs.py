@@ -64,14 +64,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(
         table(spark, root, "labels").where(~held_out).select("doc_id", "toxic"), "doc_id"
     )
-    scores = score_toxicity(docs, train_toxicity(labelled))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    score = F.col("toxicity")
+    return score_toxicity(docs.select("doc_id", "text"), train_toxicity(labelled)).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality, judged by a model that no hand-made label has touched."""
     docs = table(spark, root, "documents")
-    return score_quality(docs, train_quality(docs))
+    score = F.col("quality")
+    return score_quality(docs.select("doc_id", "text"), train_quality(docs)).select(
+        "doc_id", score.alias("score"), (score >= 0.5).alias("kept")
+    )
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

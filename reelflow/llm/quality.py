@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -162,22 +163,23 @@ def train_quality(docs: DataFrame, text_col: str = "text", *, most_rows: int = 2
     return QualityModel(fit.coefficients.toArray(), float(fit.intercept))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, kept): how good each text is, from 0 to 1, and whether that is at least a half.
+def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
+    """`docs` with `quality`, from 0 (poor) to 1 (good).
 
-    One row per row given; a null text counts as empty; other columns are ignored.
+    A null text counts as empty. Rows are scored where they lie. A column that is already
+    called `quality` is replaced.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
+    docs = docs.select(*(c for c in docs.columns if c != "quality"))
+    at = docs.columns.index(text_col)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, weights = Shapes(), model.weights.tolist()
         for batch in batches:
             margins = np.array([
-                sum(weights[k] * v for k, v in describe(t, shapes)[1].items()) for t in batch["text"]
-            ]) + model.intercept
-            yield pd.DataFrame({"id": batch["id"], "score": 1 / (1 + np.exp(-np.clip(margins, -50, 50)))})
+                sum(weights[k] * v for k, v in describe(t or "", shapes)[1].items())
+                for t in batch.column(at).to_pylist()
+            ], float) + model.intercept
+            scores = pa.array(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "quality"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(score, f"id {id_type}, score double").select(
-        F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).alias("kept")
-    )
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("quality", T.DoubleType())]))

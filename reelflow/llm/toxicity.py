@@ -19,14 +19,15 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelflow.llm.common import stored
 
@@ -121,17 +122,18 @@ def learn_lexicon(rows: DataFrame, most: int = 5000) -> frozenset[str]:
     return frozenset(r["term"] for r in found.select("term").collect())
 
 
-def add_features(docs: DataFrame, lexicon: frozenset[str], keep: list[str]) -> DataFrame:
-    """The columns `keep` of (text, ...) and `features`, one row per row."""
-    shape = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+def add_features(docs: DataFrame, lexicon: frozenset[str], text_col: str = "text") -> DataFrame:
+    """`docs` with a vector column `_features` of the values of FEATURES; no row moves."""
+    at = docs.columns.index(text_col)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Hits(lexicon)
         for batch in batches:
-            yield batch[keep].assign(values=[features(t, known) for t in batch["text"]])
+            values = pa.array([features(t or "", known) for t in batch.column(at).to_pylist()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "_features"])
 
-    out = docs.select(*keep, "text").mapInPandas(measure, f"{shape}, values array<double>")
-    return out.select(*keep, array_to_vector("values").alias("features"))
+    schema = T.StructType([*docs.schema.fields, T.StructField("_features", T.ArrayType(T.DoubleType()))])
+    return docs.mapInArrow(measure, schema).withColumn("_features", array_to_vector("_features"))
 
 
 def train_toxicity(labelled: DataFrame, *, most_rows: int = 20_000, trees: int = 20) -> ToxicityModel:
@@ -147,11 +149,10 @@ def train_toxicity(labelled: DataFrame, *, most_rows: int = 20_000, trees: int =
     part = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
     rows = stored(rows.where(part < int(share * 1_000_000)).dropDuplicates(["text"]), "toxicity-sample")
     at = _part(F.col("text"))
+    rows = rows.withColumn("late", at % 4 == 3)
     first, second = rows.where(at < 50), rows.where(at >= 50)
     measured = stored(
-        add_features(first.withColumn("late", at % 4 == 3), learn_lexicon(second), ["toxic", "late"]).unionByName(
-            add_features(second.withColumn("late", at % 4 == 3), learn_lexicon(first), ["toxic", "late"])
-        ),
+        add_features(first, learn_lexicon(second)).unionByName(add_features(second, learn_lexicon(first))).drop("text"),
         "toxicity-features",
     )
     kinds = {(r["late"], r["toxic"]) for r in measured.select("late", "toxic").distinct().collect()}
@@ -159,28 +160,28 @@ def train_toxicity(labelled: DataFrame, *, most_rows: int = 20_000, trees: int =
         raise ValueError("labelled texts of both kinds are needed")
     fit_on = measured.where("NOT late") if {(False, 0.0), (False, 1.0)} <= kinds else measured
     check_on = measured.where("late") if {(True, 0.0), (True, 1.0)} <= kinds else measured
-    forest = GBTClassifier(labelCol="toxic", maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(fit_on.coalesce(2))
-    calibration = IsotonicRegression(labelCol="toxic", featuresCol="margin").fit(_margins(forest, check_on).coalesce(1))
-    return ToxicityModel(learn_lexicon(rows), forest, calibration)
+    trainer = GBTClassifier(
+        labelCol="toxic", featuresCol="_features", predictionCol="_vote", maxIter=trees, maxDepth=3, stepSize=0.3, seed=7
+    )
+    forest = trainer.setRawPredictionCol("_raw").setProbabilityCol("_probability").fit(fit_on.coalesce(2))
+    calibration = IsotonicRegression(labelCol="toxic", featuresCol="_margin", predictionCol="_calibrated")
+    return ToxicityModel(learn_lexicon(rows), forest, calibration.fit(_margins(forest, check_on).coalesce(1)))
 
 
 def _margins(forest, measured: DataFrame) -> DataFrame:
-    """`measured` with `margin`, the trees' vote from -1 (clean) to 1 (toxic)."""
-    vote = F.element_at(vector_to_array("rawPrediction"), 2)
-    return forest.transform(measured).withColumn("margin", (2 / (1 + F.exp(-2 * vote))) - 1).drop(
-        "rawPrediction", "probability", "prediction"
-    )
+    """`measured` with `_margin`, the trees' vote from -1 (clean) to 1 (toxic)."""
+    vote = F.element_at(vector_to_array("_raw"), 2)
+    return forest.transform(measured).withColumn("_margin", 2 / (1 + F.exp(-2 * vote)) - 1)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, score, predicted): the probability that a text is toxic, and 1 where it is at least a half.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """`docs` with `toxicity`, the probability that the text is toxic.
 
-    One row per row given; a null text counts as empty; other columns are ignored. Texts in
-    one step of the calibration are ordered by the trees' margin within 0.1 %.
+    A null text counts as empty. Texts on one step of the calibration are ordered by the
+    trees' margin within 0.1 %. Rows are scored where they lie. A column that is already
+    called `toxicity` is replaced.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    scored = model.calibration.transform(_margins(model.trees, add_features(rows, model.lexicon, ["id"])))
-    score = 0.999 * F.col("prediction") + 0.001 * (F.col("margin") + 1) / 2
-    return scored.select(F.col("id").alias(id_col), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
-    )
+    kept = [c for c in docs.columns if c != "toxicity"]
+    scored = model.calibration.transform(_margins(model.trees, add_features(docs.select(*kept), model.lexicon, text_col)))
+    score = 0.999 * F.col("_calibrated") + 0.001 * (F.col("_margin") + 1) / 2
+    return scored.select(*kept, score.alias("toxicity"))
