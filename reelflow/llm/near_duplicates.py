@@ -13,11 +13,12 @@ Each text's n-grams are hashed into groups, and two things are read off the grou
 
 Copies share one place throughout, and a task keeps one text per key before anything is
 shuffled, so neither copies nor crowded keys gather in a task. Candidate groups larger
-than a cell are compared cell by cell.
+than a cell are cut by set size, and only cells of similar sizes meet.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import groupby
@@ -91,6 +92,11 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+def set_id(grams: np.ndarray) -> int:
+    """One number for a whole set; 0 for an empty one."""
+    return int(_mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
+
+
 def _windows(size: int, similarity: float) -> list[tuple[int, int]]:
     """(window, groups) for each window of set sizes that a set of `size` lies in.
 
@@ -149,6 +155,8 @@ def links(sets: list[np.ndarray], cells: list[int], percent: int) -> Iterator[tu
 
     Sets of two cells are compared across the cells only.
     """
+    if len(sets) < 2:
+        return
     sizes = np.array([len(s) for s in sets])
     counts = np.stack([np.bincount((_mix(s) % np.uint64(COUNTS)).astype("int64"), minlength=COUNTS) for s in sets])
     tree, root, two = CountTree(counts, sizes), list(range(len(sets))), len(set(cells)) > 1
@@ -201,7 +209,7 @@ def near_duplicate_groups(
             rows = []
             for i, text in zip(batch["id"], batch["text"], strict=True):
                 grams = shingles(text, words)
-                node = int(_mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
+                node = set_id(grams)
                 rows.append((node, node, node, i, len(grams)))
                 if len(grams):
                     own = keys(grams, similarity).view(np.int64)
@@ -228,25 +236,50 @@ def near_duplicate_groups(
     pairs = stored(met.where("n < 0").select(F.col("node").alias("src"), F.col("lead").alias("dst")).distinct(), "near-pairs")
     ends = pairs.select(F.col("src").alias("name")).unionByName(pairs.select(F.col("dst").alias("name"))).distinct()
     candidates = stored(connected_components(ends, pairs).select(F.col("name").alias("node"), "component"), "near-candidates")
-    cells = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("cells"))
-    chosen = stored(
-        rows.where("n > 0").join(candidates, "node").groupBy("node", "component").agg(F.min("id").alias("chosen"))
-        .join(cells, "component"),
+    # A group of up to CELL_ROWS texts is one cell. A larger one is cut by set size into bands so
+    # wide that links stay within a band and its neighbours, and crowded bands into parts.
+    bands = stored(
+        rows.where("n > 0").join(candidates, "node")
+        .groupBy("node", "component", "n").agg(F.min("id").alias("chosen"))
+        .withColumn("band", F.floor(F.log(F.col("n").cast("double")) / -math.log(similarity) + 1e-9).cast("int")),
         "near-chosen",
     )
-    cell, other = F.pmod(F.col("node"), F.col("cells")).cast("int"), F.col("other")
+    crowded = bands.groupBy("component").count().where(F.col("count") > CELL_ROWS).select("component")
+    parts = bands.join(crowded, "component", "left_semi").groupBy("component", "band").agg(
+        F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("parts")
+    )
+    near = F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1))))
+    cell = lambda band, part: band.cast("long") * (1 << 32) + part
+    small = bands.join(crowded, "component", "left_anti").select(
+        "node", "component", "chosen", *(F.lit(0).cast("long").alias(c) for c in ("cell", "other"))
+    )
+    large = (
+        bands.join(parts, ["component", "band"])
+        .select("node", "component", "chosen", cell(F.col("band"), F.pmod("node", "parts")).alias("cell"), near.alias("band"))
+        .join(parts, ["component", "band"])
+        .select("node", "component", "chosen", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "band")
+        .select("node", "component", "chosen", "cell", cell(F.col("band"), F.col("part")).alias("other"))
+    )
+    # A table of ids alone is the most likely to be small enough for a broadcast.
+    wanted = stored(bands.select(F.col("chosen").alias("id")).distinct(), "near-ids")
     compared = (
-        texts.join(chosen, texts["id"] == chosen["chosen"]).dropDuplicates(["node"])
-        .select("component", "node", "text", cell.alias("cell"), F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("other"))
-        .select("component", F.least("cell", other).alias("low"), F.greatest("cell", other).alias("high"), "cell", "node", "text")
+        texts.join(wanted, "id", "left_semi")
+        .join(small.unionByName(large).withColumnRenamed("chosen", "id"), "id")
+        .select("component", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "cell",
+                "node", "text")
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stream = (r for b in batches for r in zip(*(b[c] for c in b.columns), strict=True))
         out = []
         for _, group in groupby(stream, key=lambda r: r[:3]):
-            cell, node, sets = zip(*((r[3], r[4], shingles(r[5], words)) for r in group), strict=True)
-            out += [(node[i], node[j]) for i, j in links(list(sets), list(cell), percent)]
+            sets = {}
+            for *_, cell, node, text in group:
+                grams = shingles(text, words)
+                if set_id(grams) == node:  # an id may come with several texts
+                    sets[node] = (cell, grams)
+            node, (cell, grams) = list(sets), zip(*sets.values(), strict=True) if sets else ((), ())
+            out += [(node[i], node[j]) for i, j in links(list(grams), list(cell), percent)]
             if len(out) > 50_000:
                 yield pd.DataFrame(out, columns=["src", "dst"])
                 out = []
