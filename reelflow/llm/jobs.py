@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
+from reelflow.llm.line_duplicates import repeated_lines
 from reelflow.llm.near_duplicates import near_duplicate_groups
 from reelflow.llm.neighbours import nearest_neighbours
 from reelflow.llm.packing import pack_documents
@@ -88,3 +89,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word runs, directly or through others."""
     return near_duplicate_groups(table(spark, root, "documents"), words=3, percent=90)
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one, and which."""
+    return repeated_lines(table(spark, root, "documents"))
