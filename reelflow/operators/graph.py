@@ -219,5 +219,7 @@ def random_walk_rank(members: DataFrame, multi_pairs: DataFrame, damping: float
         rank = nxt.drop("r_prev")
         if stats["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError("the random-walk rank did not converge")
     return rank.select("name", F.col("r").alias("score"))
 

@@ -20,8 +20,10 @@ class LoadBuild:
     """Raw snapshot, stages and facts built from the loads stamped `at`, run at `run_ts`."""
 
     def __init__(self, title_loads: DataFrame, credit_loads: DataFrame,
-                 at: _dt.datetime | None, run_ts: _dt.datetime | None = None):
+                 at: _dt.datetime | None, run_ts: _dt.datetime | None = None,
+                 credits_at: _dt.datetime | None = None):
         self.at = at
+        self.credits_at = credits_at if credits_at is not None else at
         self.run_ts = run_ts if run_ts is not None else at
         self._title_loads = title_loads
         self._credit_loads = credit_loads
@@ -32,7 +34,7 @@ class LoadBuild:
 
     @cached_property
     def raw_credits(self) -> DataFrame:
-        return tables.raw_credits(tables.rows_of_load(self._credit_loads, self.at))
+        return tables.raw_credits(tables.rows_of_load(self._credit_loads, self.credits_at))
 
     @cached_property
     def details(self) -> DataFrame:
@@ -115,8 +117,11 @@ class Catalog:
 
     @cached_property
     def latest(self) -> LoadBuild:
-        """Full builds from the latest loads, run at the latest load time."""
-        return self.build(self.latest_time)
+        """Full builds from each table's own latest load, run at the latest title load time."""
+        return LoadBuild(
+            self.title_loads, self.credit_loads, self.latest_time,
+            credits_at=tables.latest_load_time(self.credit_loads),
+        )
 
     @cached_property
     def previous(self) -> LoadBuild:

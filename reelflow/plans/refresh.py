@@ -81,7 +81,7 @@ def _two_step(spark: SparkSession, root: str, fact: str, build_target, refresh)
     cat = Catalog(spark, root)
     store = TableStore(spark, fresh_run_folder(spark, fact), fresh=True)
     store.replace(fact, build_target(cat.previous))
-    merged = refresh(store.read(fact), cat.latest)
+    merged = refresh(store.read(fact), cat.build(cat.latest_time))
     store.replace(fact, merged)
     return store.read(fact)
 

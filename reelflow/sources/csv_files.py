@@ -9,7 +9,7 @@ file header in upper case; values equal to a missing-value token become NULL.
 
 With `multiLine` a file is read by one task, so parallelism comes from the number of
 files; all files of one read must share a header order (Spark binds the columns of a
-headed file by position).
+headed file by position; a file whose header differs fails the read).
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "false",
 }
 
 WRITE_OPTIONS = {
