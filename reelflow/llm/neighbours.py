@@ -168,39 +168,41 @@ def nearest_neighbours(
         "leaf", F.pmod(F.xxhash64("vector"), F.col("blocks")).alias("block"), "vector", "ids"
     )
     asked = stored(
-        usable_vectors(queries, id_col, vector_col).where(same).select(F.col("id").alias("query_id"), "vector").distinct(),
+        usable_vectors(queries, id_col, vector_col).where(same).select(
+            F.col("id").alias("query_id"), "vector", F.xxhash64("vector", F.reverse("vector")).alias("ask")
+        ).distinct(),
         "queries",
     )
     routed = (
-        asked.select("vector").distinct().mapInPandas(route, "vector array<double>, leaf long")
+        asked.dropDuplicates(["ask"]).select("ask", "vector").mapInPandas(route, "ask long, vector array<double>, leaf long")
         .join(F.broadcast(blocks), "leaf")
-        .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "vector")
+        .select("leaf", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "ask", "vector")
     )
 
     def search(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"vector": [], "ids": [], "score": []})
+        empty = pd.DataFrame({"ask": [], "ids": [], "score": []})
         if not len(wanted) or not len(held):
             return empty
         have, ids, out = unit(np.stack(held["vector"])), held["ids"].to_numpy(), []
         for start in range(0, len(wanted), 512):
-            some = wanted["vector"].iloc[start : start + 512]
-            ask = unit(np.stack(some))
-            near = ask @ have.T
+            some = wanted.iloc[start : start + 512]
+            units = unit(np.stack(some["vector"]))
+            near = units @ have.T
             # Products of a matrix may differ in their last bits for equal rows, so ties are kept and scored anew.
             edge = np.partition(near, max(0, len(have) - k - 1), axis=1)[:, max(0, len(have) - k - 1)] - 1e-12
-            for vector, one, row, least in zip(some, ask, near, edge, strict=True):
+            for ask, one, row, least in zip(some["ask"], units, near, edge, strict=True):
                 at = np.flatnonzero(row >= least)
                 score = np.clip((have[at] * one).sum(axis=1), -1.0, 1.0)
                 first = np.array([i[0] for i in ids[at]])
-                out += [(vector, ids[at[i]], score[i]) for i in np.lexsort((first, -score))[: k + 1]]
-        return pd.DataFrame(out, columns=["vector", "ids", "score"])
+                out += [(ask, ids[at[i]], score[i]) for i in np.lexsort((first, -score))[: k + 1]]
+        return pd.DataFrame(out, columns=["ask", "ids", "score"])
 
     found = routed.groupBy("leaf", "block").cogroup(stock.groupBy("leaf", "block")).applyInPandas(
-        search, f"vector array<double>, ids array<{id_type}>, score double"
+        search, f"ask long, ids array<{id_type}>, score double"
     )
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return (
-        asked.join(found, "vector").select("query_id", "score", F.explode("ids").alias("id"))
+        asked.select("query_id", "ask").join(found, "ask").select("query_id", "score", F.explode("ids").alias("id"))
         .where(F.col("id") != F.col("query_id"))
         .select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
     )
