@@ -2,9 +2,10 @@
 
 Each text's n-grams are hashed into groups, and two things are read off the groups:
 
-* *Who may match.* Sets that differ in at most h n-grams, hashed into h + 1 groups, agree
-  entirely in one group. A text is therefore filed under a hash of each group's content;
-  texts that never meet under a key cannot be linked. A shared passage does not bring
+* *Who may match.* Sets that differ in at most h n-grams, hashed into more than h groups,
+  agree entirely in one group. A text is therefore filed under a hash of each group's content;
+  texts that never meet under a key cannot be linked. Empty groups, in which unrelated texts
+  agree as well, only count for the rare set with no more than h filled ones. A shared passage does not bring
   texts together, as a group holds n-grams from everywhere in the text.
 * *Who does.* Texts that meet, directly or through others, are indexed by their group
   counts in an R-tree. The overlap of two sets is at most the sum of the smaller count in
@@ -42,7 +43,7 @@ _BASE = 0x9E3779B97F4A7C15
 SLICE = 1 << 20
 WINDOW = 1.5  # each window of set sizes starts this much above the one before
 CELL_ROWS = 1000
-COUNTS = 32
+COUNTS = 256
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -97,17 +98,20 @@ def set_id(grams: np.ndarray) -> int:
     return int(_mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
 
 
-def _windows(size: int, similarity: float) -> list[tuple[int, int]]:
-    """(window, groups) for each window of set sizes that a set of `size` lies in.
+def _windows(size: int, similarity: float) -> list[tuple[int, int, int]]:
+    """(window, groups, differ) for each window of set sizes that a set of `size` lies in.
 
     Window k goes from WINDOW**k to WINDOW**(k+1) / similarity, so any two sizes that a link
-    allows share one. Two linked sets in it differ in fewer n-grams than it has groups.
+    allows share one. Two linked sets in it differ in fewer n-grams than it has groups; a
+    set of `size` and one linked to it, in at most `differ`.
     """
+    apart = (1 - similarity) / (1 + similarity)
     k, out = int(np.log(size) / np.log(WINDOW)) + 1, []
     while k >= 0 and WINDOW ** (k + 1) / similarity * (1 + 1e-9) >= size:
         if WINDOW**k <= size * (1 + 1e-9):
             most = WINDOW ** (k + 1) / similarity
-            out.append((k, int(2 * most * (1 - similarity) / (1 + similarity) + 1e-6) + 1))
+            differ = (size + min(most, size / similarity)) * apart
+            out.append((k, int(2.2 * most * apart + 1e-6) + 2, int(differ + 1e-6)))
         k -= 1
     return out
 
@@ -115,11 +119,14 @@ def _windows(size: int, similarity: float) -> list[tuple[int, int]]:
 def keys(grams: np.ndarray, similarity: float) -> np.ndarray:
     """The keys that a set of n-grams is filed under; linked sets share at least one."""
     spread, out = _mix(grams + np.uint64(77)), []
-    for window, groups in _windows(len(grams), similarity):
-        content = np.zeros(groups, np.uint64)
-        np.add.at(content, (spread >> np.uint64(20)) % np.uint64(groups), grams)
+    for window, groups, differ in _windows(len(grams), similarity):
+        content, group = np.zeros(groups, np.uint64), (spread >> np.uint64(20)) % np.uint64(groups)
+        np.add.at(content, group, grams)
         place = np.arange(groups, dtype=np.uint64) + np.uint64(window << 32)
-        out.append(_mix(content ^ _mix(place + np.uint64(_BASE))))
+        filled = np.bincount(group.astype("int64"), minlength=groups) > 0
+        if filled.sum() <= differ:  # a linked set may agree in empty groups alone
+            filled[:] = True
+        out.append(_mix(content ^ _mix(place + np.uint64(_BASE)))[filled])
     return np.concatenate(out)
 
 
@@ -158,7 +165,9 @@ def links(sets: list[np.ndarray], cells: list[int], percent: int) -> Iterator[tu
     if len(sets) < 2:
         return
     sizes = np.array([len(s) for s in sets])
-    counts = np.stack([np.bincount((_mix(s) % np.uint64(COUNTS)).astype("int64"), minlength=COUNTS) for s in sets])
+    counts = np.stack([
+        np.bincount((_mix(s) % np.uint64(COUNTS)).astype("int64"), minlength=COUNTS).astype("int32") for s in sets
+    ])
     tree, root, two = CountTree(counts, sizes), list(range(len(sets))), len(set(cells)) > 1
 
     def top(i: int) -> int:
