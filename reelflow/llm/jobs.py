@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
-from reelflow.llm.line_duplicates import repeated_lines
+from reelflow.llm.line_duplicates import drop_repeated_lines
 from reelflow.llm.near_duplicates import near_duplicate_groups
 from reelflow.llm.neighbours import nearest_neighbours
 from reelflow.llm.packing import pack_documents
@@ -92,5 +92,5 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one, and which."""
-    return repeated_lines(table(spark, root, "documents"))
+    """Every document without the lines that repeat an earlier one; n_chars is counted anew."""
+    return drop_repeated_lines(table(spark, root, "documents")).withColumn("n_chars", F.length("text"))

@@ -1,4 +1,4 @@
-"""Find lines that repeat an earlier line of the corpus, exactly or nearly.
+"""Find and remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 This is an exact set-similarity join over the words of lines, in DataFrame operations only.
 Each line's words are put in order of rarity. Two lines whose word sets are similar enough
@@ -114,3 +114,27 @@ def repeated_lines(
         F.col("at.id").alias(id_col), "at.line_no", F.col("best.match.id").alias(f"match_{id_col}"),
         F.col("best.match.line_no").alias("match_line_no"), "best.similarity",
     )
+
+
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 80
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose texts have lost every line that `repeated_lines` lists.
+
+    The lines left keep their order; lines without words stay. A text that loses all its
+    lines becomes empty. Texts are told apart when they share an id or have none. Rows that
+    repeat an id with the same text are one document and leave one row.
+    """
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    keyed = docs.withColumn("_doc", key)
+    listed = repeated_lines(keyed.select("_doc", F.col(text_col).alias("text")), "_doc", percent=percent)
+    lost = listed.groupBy("_doc").agg(F.collect_list("line_no").alias("_lost"))
+    repeated = stored(keyed.groupBy("_doc").count().where("count > 1").select("_doc"), "line-documents")
+    if not repeated.isEmpty():
+        once = keyed.join(repeated, "_doc", "left_semi").dropDuplicates(["_doc"])
+        keyed = keyed.join(repeated, "_doc", "left_anti").unionByName(once)
+    # Split before the join, so that a text is split once and not for each line that stays.
+    lines = keyed.withColumn(text_col, F.split(text_col, "\n")).join(lost, "_doc", "left")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(text_col) - 1), "_lost")
+    left = F.when(F.col("_lost").isNull(), F.col(text_col)).otherwise(F.transform(numbers, lambda n: F.get(text_col, n)))
+    return lines.withColumn(text_col, F.array_join(left, "\n")).select(*docs.columns)

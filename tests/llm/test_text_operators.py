@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reelflow.llm import archives, near_duplicates
 from reelflow.llm.exact_duplicates import drop_exact_duplicates, label_exact_duplicates
-from reelflow.llm.line_duplicates import repeated_lines
+from reelflow.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from reelflow.llm.neighbours import nearest_neighbours
 from reelflow.llm.packing import pack_documents
 from reelflow.llm.quality import score_quality, train_quality
@@ -99,6 +99,19 @@ def test_repeated_lines(docs, texts):
                     want.add((i, k))
                 earlier.append(words)
     assert {(r["doc_id"], r["line_no"]) for r in repeated_lines(docs).collect()} == want
+    left = drop_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {
+        i: t and "\n".join(line for k, line in enumerate(t.split("\n")) if (i, k) not in want) for i, t in texts.items()
+    }
+
+
+def test_repeated_lines_of_shared_and_missing_ids(spark):
+    rows = [(1, "a b c\n\nd e f"), (2, "g h i\nj k l"), (2, "A B C\nm n o"), (3, "p q r\nd e f\ns t u"), (3, "p q r\nd e f\ns t u"),
+            (None, "v w x\nv w x"), (None, "y z\n1 2 3")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(1, "a b c\n\nd e f"), (2, "g h i\nj k l"), (2, "m n o"), (3, "p q r\ns t u"), (None, "v w x"), (None, "y z\n1 2 3")]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
 
 
 def test_packing(docs, texts):
