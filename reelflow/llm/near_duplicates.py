@@ -27,9 +27,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import IntegralType
 
 from reelflow.llm.common import stored
 from reelflow.operators.graph import connected_components
@@ -195,11 +196,42 @@ def near_duplicate_groups(
     group is all that links reach. Null, empty and blank texts have no set and stand alone.
     One row per row given; rows that repeat an id each count. Other columns are ignored.
     """
-    id_type, similarity = docs.schema[id_col].dataType.simpleString(), percent / 100
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return _grouped(docs, id_col, text_col, words, percent).select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The rows of `docs` that stay, with all their columns: of each group, the text with the least id.
+
+    A text without an id stays only if its whole group has none. Rows are told apart by id
+    and text; rows equal in both stay or go together. Texts without words all stay.
+    """
+    groups = _grouped(docs, id_col, text_col, words, percent)
+    lost = stored(groups.where("mark != first_mark").select(F.struct("id", "mark").alias("_row")).distinct(), "near-lost")
+    row = F.struct(F.col(id_col).alias("id"), _mark(F.col(id_col), F.col(text_col)).alias("mark"))
+    return docs.withColumn("_row", row).join(lost, "_row", "left_anti").select(*docs.columns)
+
+
+def _mark(name: Column, text: Column) -> Column:
+    """A number for a row's id and text together, also where the id is null or comes with several texts."""
+    return F.xxhash64(name, F.coalesce(text, F.lit("")))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """(id, mark, n, component_id, first_mark): each row's group, and the mark of the row that stands for it."""
+    kind, similarity = docs.schema[id_col].dataType, percent / 100
+    # Next to a null, pandas holds whole numbers as floats, which are not exact; text is.
+    carried = "string" if isinstance(kind, IntegralType) else kind.simpleString()
+    texts = docs.select(
+        F.col(id_col).cast(carried).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        _mark(F.col(id_col), F.col(text_col)).alias("mark"),
+    )
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row per text (id, n, node), and a row per key and text that shares it (key, node, lead)."""
+        """A row per text (id, n, node, and its mark as lead), and a row per key and text that shares it (key, node, lead)."""
         names = ["key", "node", "lead", "id", "n"]
         held, size = [], 0
 
@@ -216,10 +248,10 @@ def near_duplicate_groups(
 
         for batch in batches:
             rows = []
-            for i, text in zip(batch["id"], batch["text"], strict=True):
+            for i, text, mark in zip(batch["id"], batch["text"], batch["mark"], strict=True):
                 grams = shingles(text, words)
                 node = set_id(grams)
-                rows.append((node, node, node, i, len(grams)))
+                rows.append((node, node, mark, i, len(grams)))
                 if len(grams):
                     own = keys(grams, similarity).view(np.int64)
                     held.append((own, np.full(len(own), node)))
@@ -231,7 +263,9 @@ def near_duplicate_groups(
         if held:
             yield flush()
 
-    filed = texts.mapInPandas(file, f"key long, node long, lead long, id {id_type}, n long")
+    filed = texts.mapInPandas(file, f"key long, node long, lead long, id {carried}, n long").withColumn(
+        "id", F.col("id").cast(kind)
+    )
     # Rows with a lead of their own task are decided; they are dealt by node, away from their key.
     leads = (F.col("n") < 0) & (F.col("node") == F.col("lead"))
     dealt = filed.withColumn("key", F.when(leads, F.col("key")).otherwise(F.xxhash64("node", "key", "id")))
@@ -241,7 +275,7 @@ def near_duplicate_groups(
         .where((F.col("n") >= 0) | (F.col("node") != F.col("lead"))).select("node", "lead", "id", "n"),
         "near-met",
     )
-    rows = met.where("n >= 0").select("id", "n", "node")
+    rows = met.where("n >= 0").select("id", "n", "node", F.col("lead").alias("mark"))
     pairs = stored(met.where("n < 0").select(F.col("node").alias("src"), F.col("lead").alias("dst")).distinct(), "near-pairs")
     ends = pairs.select(F.col("src").alias("name")).unionByName(pairs.select(F.col("dst").alias("name"))).distinct()
     candidates = stored(connected_components(ends, pairs).select(F.col("name").alias("node"), "component"), "near-candidates")
@@ -249,7 +283,7 @@ def near_duplicate_groups(
     # wide that links stay within a band and its neighbours, and crowded bands into parts.
     bands = stored(
         rows.where("n > 0").join(candidates, "node")
-        .groupBy("node", "component", "n").agg(F.min("id").alias("chosen"))
+        .groupBy("node", "component", "n").agg(F.min("mark").alias("chosen"))
         .withColumn("band", F.floor(F.log(F.col("n").cast("double")) / -math.log(similarity) + 1e-9).cast("int")),
         "near-chosen",
     )
@@ -269,11 +303,11 @@ def near_duplicate_groups(
         .select("node", "component", "chosen", "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "band")
         .select("node", "component", "chosen", "cell", cell(F.col("band"), F.col("part")).alias("other"))
     )
-    # A table of ids alone is the most likely to be small enough for a broadcast.
-    wanted = stored(bands.select(F.col("chosen").alias("id")).distinct(), "near-ids")
+    # A table of marks alone is the most likely to be small enough for a broadcast.
+    wanted = stored(bands.select(F.col("chosen").alias("mark")).distinct(), "near-marks")
     compared = (
-        texts.join(wanted, "id", "left_semi")
-        .join(small.unionByName(large).withColumnRenamed("chosen", "id"), "id")
+        texts.join(wanted, "mark", "left_semi")
+        .join(small.unionByName(large).withColumnRenamed("chosen", "mark"), "mark")
         .select("component", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "cell",
                 "node", "text")
     )
@@ -285,7 +319,7 @@ def near_duplicate_groups(
             sets = {}
             for *_, cell, node, text in group:
                 grams = shingles(text, words)
-                if set_id(grams) == node:  # an id may come with several texts
+                if set_id(grams) == node:  # marks may collide
                     sets[node] = (cell, grams)
             node, (cell, grams) = list(sets), zip(*sets.values(), strict=True) if sets else ((), ())
             out += [(node[i], node[j]) for i, j in links(list(grams), list(cell), percent)]
@@ -300,10 +334,12 @@ def near_duplicate_groups(
     )
     groups = connected_components(candidates.select(F.col("node").alias("name")), linked).withColumnRenamed("name", "node")
     placed = rows.where("n > 0").join(groups, "node", "left").select(
-        "id", "n", F.coalesce("component", "node").alias("component")
+        "id", "mark", "n", F.coalesce("component", "node").alias("component")
     )
     placed = stored(placed, "near-groups")
-    first = placed.groupBy("component").agg(F.min("id").alias("component_id"))
-    return placed.join(first, "component").select("id", "n", "component_id").unionByName(
-        rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
-    ).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+    first = placed.groupBy("component").agg(
+        F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "mark"))["mark"].alias("first_mark")
+    )
+    return placed.join(first, "component").select("id", "mark", "n", "component_id", "first_mark").unionByName(
+        rows.where("n = 0").select("id", "mark", "n", F.col("id").alias("component_id"), F.col("mark").alias("first_mark"))
+    )

@@ -89,6 +89,20 @@ def test_near_duplicate_groups(docs, texts, words, percent, cell, monkeypatch):
     assert {tuple(r) for r in got.collect()} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_of_shared_and_missing_ids(spark):
+    """Two texts are linked only through one without an id; ids are too large for a float."""
+    big = 2**60 + 1
+    first, between, last = "a b c d e f g h i j", "a b c d e f g h i k", "a b c d e f g h k l"
+    rows = [(big, first), (None, between), (big + 2, last), (big + 2, "m n o"), (None, "p q r"), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = near_duplicates.near_duplicate_groups(table, words=1, percent=80).collect()
+    want = [(big, 10, big), (None, 10, big), (big + 2, 10, big), (big + 2, 3, big + 2), (None, 3, None), (None, 0, None)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    left = near_duplicates.drop_near_duplicates(table, words=1, percent=80).collect()
+    want = [(big, first), (big + 2, "m n o"), (None, "p q r"), (None, "")]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
+
+
 def test_repeated_lines(docs, texts):
     earlier, want = [], set()
     for i, t in texts.items():
