@@ -41,9 +41,16 @@ def label_exact_duplicates(
     A digest is hot when it holds over `hot_share` of all rows, so there are at most
     1 / `hot_share` of them and they can be broadcast.
     """
-    rows = docs.select(F.col(id_col).alias("id"), normalise(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
-    rows = rows.select("id", "text", digest(F.col("text")).alias("digest"))
-    total = docs.count()
+    text = normalise(F.coalesce(F.col(text_col), F.lit("")))
+    return _labels(docs.select(F.col(id_col).alias("id"), text.alias("text")), digest, hot_share, salts).select(
+        F.col("id").alias(id_col), "keep_id", "group_size", "kept", "digest"
+    )
+
+
+def _labels(rows: DataFrame, digest: Callable[[Column], Column], hot_share: float, salts: int) -> DataFrame:
+    """The labels of rows (id, text), with a second hash of the text, `mark`, for digests that collide."""
+    rows = rows.select("id", "text", digest(F.col("text")).alias("digest"), F.xxhash64("text").alias("mark"))
+    total = rows.count()
     hot = (
         rows.groupBy("digest").count().where(F.col("count") > max(1.0, hot_share * total))
         .select("digest", F.lit(True).alias("hot"))
@@ -61,31 +68,34 @@ def label_exact_duplicates(
     )
     winners = stored(groups.drop("text"), "exact-groups")
     shared = winners.groupBy("digest").count().where("count > 1").select("digest")
-    found = rows.select("id", "digest").join(winners, "digest")
+    found = rows.select("id", "digest", "mark").join(winners, "digest")
     if not shared.isEmpty():
         by_text = rows.join(shared, "digest", "left_semi").join(groups, ["digest", "text"]).drop("text")
         found = found.join(shared, "digest", "left_anti").unionByName(by_text)
     return found.select(
-        F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "digest",
+        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest", "mark"
     )
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of `docs` that stay, with all their columns.
+def drop_exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
+    normalise: Callable[[Column], Column] = ascii_lower, digest: Callable[[Column], Column] = sha256,
+    hot_share: float = 0.001, salts: int = 32,
+) -> DataFrame:
+    """The rows of `docs` that stay, with all their columns: one for each text.
 
-    Rows that repeat an id with an equal text are one document and leave one row.
+    Rows are told apart by id and text, so texts that share an id, or have none, are
+    judged each by itself. Rows that repeat an id with an equal text are one document and
+    leave one row.
     """
-    labels = label_exact_duplicates(docs, id_col, text_col, **options)
-    lost = stored(labels.where("NOT kept").select(F.col(id_col).alias("_lost")).distinct(), "exact-lost")
-    left = docs.join(lost, docs[id_col].eqNullSafe(lost["_lost"]), "left_anti")
-    repeated = stored(
-        labels.where("kept").groupBy(id_col).count().where("count > 1").select(F.col(id_col).alias("_lost")),
-        "exact-repeated",
-    )
-    if repeated.isEmpty():
-        return left
-    again = docs[id_col].eqNullSafe(repeated["_lost"])
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    once = left.join(repeated, again, "left_semi").withColumn("_text", options.get("normalise", ascii_lower)(text))
-    return left.join(repeated, again, "left_anti").unionByName(once.dropDuplicates([id_col, "_text"]).drop("_text"))
+    text = normalise(F.coalesce(F.col(text_col), F.lit("")))
+    labels = _labels(docs.select(F.col(id_col).alias("id"), text.alias("text")), digest, hot_share, salts)
+    labels = labels.select(F.struct("id", "digest", "mark").alias("_row"), "kept")
+    lost = stored(labels.where("NOT kept").select("_row").distinct(), "exact-lost")
+    row = F.struct(F.col(id_col).alias("id"), digest(text).alias("digest"), F.xxhash64(text).alias("mark"))
+    left = docs.withColumn("_row", row).join(lost, "_row", "left_anti")
+    repeated = stored(labels.where("kept").groupBy("_row").count().where("count > 1").select("_row"), "exact-repeated")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        left = left.join(repeated, "_row", "left_anti").unionByName(once)
+    return left.select(*docs.columns)

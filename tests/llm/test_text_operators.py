@@ -71,6 +71,15 @@ def test_exact_duplicates(docs, texts, digest):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(map(max, groups.values()))
 
 
+def test_exact_duplicates_of_shared_and_missing_ids(spark):
+    rows = [(1, "a"), (1, "b"), (2, "A"), (2, "A"), (None, "a"), (None, "c"), (None, "c"), (None, "d"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for options in ({}, {"digest": lambda t: t.substr(1, 0)}):
+        kept = drop_exact_duplicates(table, **options).collect()
+        want = [(1, "b"), (2, "A"), (None, "c"), (None, "d"), (3, None)]
+        assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
 @pytest.mark.parametrize("words, percent, cell", [(3, 90, 1000), (5, 80, 4)])
 def test_near_duplicate_groups(docs, texts, words, percent, cell, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CELL_ROWS", cell)
