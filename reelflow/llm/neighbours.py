@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and sent to every task. Each vector is st
 the leaf it falls into. A query walks the tree best bin first: a priority queue holds the
 branches it has passed by, nearest centre first, and gives the order in which leaves are
 worth a visit. How many leaves are visited is not guessed: it is widened on sample queries,
-whose true neighbours are known, until the wanted recall is reached.
+whose true neighbours are known, until the wanted recall is reached. A query whose leaves
+hold too few vectors for a full answer goes on to further ones.
 
 Equal vectors are stored once, with the few least ids that could ever be reported, and
 large leaves are cut into blocks, so no task holds more than one block of any leaf.
@@ -78,10 +79,10 @@ class KMeansTree:
             todo += [(child, rows[near == b]) for b, child in enumerate(self.children[node]) if (near == b).any()]
         return out
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first `most` leaves, best bin first."""
-        queue, leaves = [(-1.0, 0)], []
-        while queue and len(leaves) < most:
+    def visit(self, query: np.ndarray, least: int, held: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first `least` leaves, best bin first, and as many more as it takes to have `rows` of the rows `held` by leaf."""
+        queue, leaves, found = [(-1.0, 0)], [], 0
+        while queue and (len(leaves) < least or found < rows):
             node = heapq.heappop(queue)[1]
             while node not in self.leaf:
                 near = self.centres[node] @ query
@@ -91,6 +92,7 @@ class KMeansTree:
                         heapq.heappush(queue, (-float(near[b]), child))
                 node = self.children[node][best]
             leaves.append(self.leaf[node])
+            found += 0 if held is None else held[leaves[-1]]
         return leaves
 
 
@@ -155,15 +157,22 @@ def nearest_neighbours(
             if len(batch):
                 yield batch.assign(leaf=tree.assign(unit(np.stack(batch["vector"]))))
 
+    placed = stored(once.mapInPandas(place, f"vector array<double>, ids array<{id_type}>, leaf long"), "leaves")
+    # One row per leaf, and there are at most 2 * sample_rows leaves.
+    sizes = stored(
+        placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"), F.sum(F.size("ids")).alias("rows")),
+        "leaf-sizes",
+    )
+    blocks, held = sizes.select("leaf", "blocks"), np.zeros(len(tree.leaf), "int64")
+    for r in sizes.collect():
+        held[r["leaf"]] = r["rows"]
+
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                leaves = [tree.visit(v, visits) for v in unit(np.stack(batch["vector"]))]
+                leaves = [tree.visit(v, visits, held, k + 1) for v in unit(np.stack(batch["vector"]))]
                 yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
 
-    placed = stored(once.mapInPandas(place, f"vector array<double>, ids array<{id_type}>, leaf long"), "leaves")
-    # One row per leaf, and there are at most 2 * sample_rows leaves.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
     stock = placed.join(F.broadcast(blocks), "leaf").select(
         "leaf", F.pmod(F.xxhash64("vector"), F.col("blocks")).alias("block"), "vector", "ids"
     )
@@ -180,7 +189,7 @@ def nearest_neighbours(
     )
 
     def search(wanted: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"ask": [], "ids": [], "score": []})
+        empty = pd.DataFrame(columns=["ask", "ids", "score"], dtype=object)
         if not len(wanted) or not len(held):
             return empty
         have, ids, out = unit(np.stack(held["vector"])), held["ids"].to_numpy(), []

@@ -214,6 +214,17 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 5 * len(found)
 
 
+def test_neighbours_of_lone_vectors(spark):
+    """Far from the crowded places, a full answer takes more leaves than elsewhere."""
+    draw = np.random.default_rng(6)
+    crowds = np.repeat(np.eye(24)[:12], 80, axis=0) + draw.normal(scale=0.01, size=(960, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([crowds, np.eye(24)[12:]]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    few = nearest_neighbours(table, table.where("vec_id >= 960"), recall=0.5, leaf_rows=8)
+    found = collections.Counter(r["query_id"] for r in few.collect())
+    assert found == {i: 5 for i in range(960, 972)}
+
+
 def _auc(pairs):
     good, poor = ([s for s, y in pairs if y == k] for k in (1, 0))
     return np.mean([(g > p) + (g == p) / 2 for g in good for p in poor])
