@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.archives import read_archives, write_archives
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
+from reelflow.llm.exact_search import top_inner_products
 from reelflow.llm.line_duplicates import drop_repeated_lines
 from reelflow.llm.near_duplicates import near_duplicate_groups
 from reelflow.llm.neighbours import nearest_neighbours
@@ -86,6 +87,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def greatest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten other vectors with the greatest inner product with every vector whose id is divisible by 100."""
+    vectors = table(spark, root, "embeddings")
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word runs, directly or through others."""
     return near_duplicate_groups(table(spark, root, "documents"), words=3, percent=90)
