@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.archives import read_archives, write_archives
+from reelflow.llm.collocations import mine_collocations
 from reelflow.llm.common import table
 from reelflow.llm.exact_duplicates import label_exact_duplicates
 from reelflow.llm.exact_search import top_inner_products
@@ -101,3 +102,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one; n_chars is counted anew."""
     return drop_repeated_lines(table(spark, root, "documents")).withColumn("n_chars", F.length("text"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases whose words meet far more often than by chance."""
+    return mine_collocations(table(spark, root, "documents"))
