@@ -75,6 +75,12 @@ def failing_rows(df: DataFrame, rule: Rule) -> DataFrame:
     return df.where(failing_row_condition(rule))
 
 
+def tagged_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows of `df` once for each row rule they break: `rule_id`, then all their columns, in one pass."""
+    broken = [F.when(failing_row_condition(r), F.lit(r.rule_id).cast("long")) for r in rules if r.test in ROW_TESTS]
+    return df.select(F.explode(F.filter(F.array(*broken), lambda x: x.isNotNull())).alias("rule_id"), "*")
+
+
 def row_rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """(rule_id, failing_rows) for the row rules of one table, in a single pass."""
     rules = [r for r in rules if r.test in ROW_TESTS]

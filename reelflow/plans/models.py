@@ -40,6 +40,13 @@ SHARE_COLUMNS = (
     "_updated_at",
 )
 
+# What identifies a row of each fact when a later build is merged into it.
+FACT_KEYS: dict[str, tuple[str, ...]] = {
+    "popularity_fact": ("id",),
+    "actors_dominating_fact": ("genre", "actor_name"),
+    "content_type_share_fact": ("genre",),
+}
+
 # Roles kept by the credits stage, compared with the raw value exactly.
 CREDIT_ROLES = ("ACTOR", "DIRECTOR")
 

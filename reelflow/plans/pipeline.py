@@ -2,9 +2,10 @@
 
 The daily run writes raw, stage and fact tables in that order into a table store,
 each layer reading the previous one back from storage (so the stages are computed
-once and shared by the three facts), then evaluates every quality rule over the
-stored tables and writes an audit table per failing rule. With the gate on, the
-raw and stage rules run before the facts and a fact whose inputs fail an
+once and shared by the three facts). Facts are merged into their earlier versions.
+Every quality rule is then evaluated over the stored tables, what breaks it is kept
+in an audit table, and the report is kept beside those of earlier runs. With the gate
+on, the raw and stage rules run before the facts, and a fact whose inputs fail an
 error-level rule keeps its previous version.
 """
 
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import quality
-from reelflow.plans import quality_runs
+from reelflow.plans import landing, quality_runs
 from reelflow.plans.context import Catalog
+from reelflow.plans.report_log import ReportLog
 from reelflow.plans.warehouse import (
     FACT_TABLES,
     RAW_TABLES,
@@ -29,70 +31,164 @@ from reelflow.plans.warehouse import (
 )
 from reelflow.plans.sql_parts import with_latest
 from reelflow.session import fresh_run_folder
-from reelflow.sources import tables
+from reelflow.sources import csv_files, tables
 from reelflow.sources.store import TableStore
 
 LAYERS = ("raw", "stage", "fact", "test")
 
 
-def run_tests(store: TableStore, rules_df: DataFrame, audits: TableStore,
-              models_: tuple[str, ...] | None = None) -> DataFrame:
-    """Evaluate the rules (optionally of some models) over stored tables; write audits.
+def audits_of(store: TableStore) -> TableStore:
+    """Where the failures found in a store's tables are kept."""
+    return TableStore(store.spark, f"{store.root}/_audits")
+
+
+def reports_of(store: TableStore) -> ReportLog:
+    """The test reports of all runs over a store."""
+    return ReportLog(store.spark, f"{store.root}/_reports")
+
+
+def run_tests(store: TableStore, rules_df: DataFrame, models_: tuple[str, ...] | None = None) -> DataFrame:
+    """Evaluate the rules (optionally of some models) over stored tables, and store what breaks them.
 
     Rules of a table that is not in the store (a fact withheld by the gate with no
-    previous version) are not evaluated.
+    previous version) are not evaluated. The report has one row per rule, so it is
+    small enough to hold on the driver.
     """
-    rules_df = rules_df.where(F.col("test") != "freshness")
     present = [m for m in (models_ or RAW_TABLES + STAGE_TABLES + FACT_TABLES) if store.exists(m)]
-    rules_df = rules_df.where(F.col("model").isin(*present))
-    stored = StoredModels(store)
-    report = quality_runs.suite_report(rules_df, stored)
-    rows = report.collect()
-    quality_runs.write_audits(audits, stored, rows, quality.read_rules(rules_df))
-    return store.spark.createDataFrame(rows, report.schema)
+    rules_df = rules_df.where((F.col("test") != "freshness") & F.col("model").isin(*present))
+    failures = quality_runs.write_audits(audits_of(store), StoredModels(store), quality.read_rules(rules_df))
+    report = quality_runs.with_status(rules_df, failures)
+    return store.spark.createDataFrame(report.collect(), report.schema)
 
 
-def run_daily(spark: SparkSession, cat: Catalog, store: TableStore, run_ts: _dt.datetime | None = None,
-              layers: tuple[str, ...] = LAYERS, gate: bool = False) -> dict:
-    """One daily run at `run_ts` over the latest loads; returns row counts and the test report.
+def build_and_test(store: TableStore, rules: DataFrame, run_ts: _dt.datetime, layers: tuple[str, ...] = LAYERS,
+                   gate: bool = False, merge: bool = True, strict: bool = False) -> dict:
+    """Stages, facts and tests from the stored raw tables; row counts, report and gate decisions.
 
-    `layers` selects what runs ('raw', 'stage', 'fact', 'test'), so a single layer can
-    be rebuilt alone from the stored layer below it.
+    `merge=False` replaces the facts instead of merging them. `strict=True` raises
+    `QualityFailure` when a rule of severity error is broken, after all is stored.
     """
-    run_ts = run_ts or cat.latest_time
     counts: dict[str, int] = {}
-    report = None
-    audits = TableStore(spark, f"{store.root}/_audits")
-    if "raw" in layers:
-        counts.update(load_raw(
-            store, tables.rows_of_load(cat.title_loads, cat.latest_time),
-            tables.rows_of_load(cat.credit_loads, tables.latest_load_time(cat.credit_loads)),
-        ))
+    facts, report, decisions = FACT_TABLES, None, None
     if "stage" in layers:
         counts.update(build_stages(store, run_ts))
-    facts = FACT_TABLES
     if gate and "fact" in layers:
-        upstream = run_tests(store, cat.quality_rules, audits, RAW_TABLES + STAGE_TABLES)
-        decisions = quality_runs.gate_decisions(upstream).collect()
-        facts = tuple(r["model"] for r in decisions if r["written"])
+        report = run_tests(store, rules, RAW_TABLES + STAGE_TABLES)
+        decisions = quality_runs.gate_decisions(report)
+        facts = tuple(r["model"] for r in decisions.collect() if r["written"])
     if "fact" in layers:
-        counts.update(build_facts(store, run_ts, facts))
+        counts.update(build_facts(store, run_ts, facts, merge))
     if "test" in layers:
-        report = run_tests(store, cat.quality_rules, audits)
-    return {"rows": counts, "report": report}
+        report = run_tests(store, rules) if report is None else report.unionByName(run_tests(store, rules, FACT_TABLES))
+        reports_of(store).save(report, run_ts)
+        if strict:
+            quality_runs.raise_on_error(report)
+    return {"rows": counts, "report": report, "decisions": decisions}
+
+
+def run_daily(spark: SparkSession, cat: Catalog, store: TableStore, run_ts: _dt.datetime | None = None,
+              layers: tuple[str, ...] = LAYERS, gate: bool = False, strict: bool = False) -> dict:
+    """One daily run at `run_ts` over the latest loads; see `build_and_test` for what it returns.
+
+    `layers` selects what runs ('raw', 'stage', 'fact', 'test'), so a single layer can
+    be rebuilt alone from the stored layer below it.
+    """
+    loaded = {}
+    if "raw" in layers:
+        loaded = load_raw(
+            store, tables.rows_of_load(cat.title_loads, cat.latest_time),
+            tables.rows_of_load(cat.credit_loads, tables.latest_load_time(cat.credit_loads)),
+        )
+    result = build_and_test(store, cat.quality_rules, run_ts or cat.latest_time, layers, gate, strict=strict)
+    return result | {"rows": loaded | result["rows"]}
+
+
+def _run_latest(spark: SparkSession, root: str, purpose: str, **options) -> tuple[TableStore, dict]:
+    """The daily run over the latest loads into a fresh store."""
+    store = TableStore(spark, fresh_run_folder(spark, purpose), fresh=True)
+    return store, run_daily(spark, Catalog(spark, root), store, **options)
 
 
 def daily_elt_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run over the latest loads; rows written per table."""
-    cat = Catalog(spark, root)
-    store = TableStore(spark, fresh_run_folder(spark, "daily_run"), fresh=True)
-    result = run_daily(spark, cat, store)
+    _, result = _run_latest(spark, root, "daily_run")
     order = RAW_TABLES + STAGE_TABLES + FACT_TABLES
     return spark.createDataFrame(
         [(name, int(result["rows"][name])) for name in order], "table_name string, rows bigint"
     )
 
 
+def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Every rule but freshness with its failures and pass / warn / error status, from a whole daily run."""
+    return _run_latest(spark, root, "suite")[1]["report"]
+
+
+def store_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Store each failing rule's offending rows or values; how many were stored for each."""
+    report = _run_latest(spark, root, "failures")[1]["report"]
+    return report.where(F.col("failures") > 0).select("rule_id", F.col("failures").alias("audit_rows"))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Run the day behind the gate; which facts were written, and how many rules blocked the others."""
+    return _run_latest(spark, root, "gate", gate=True)[1]["decisions"]
+
+
+def quality_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The test report of every load, with full builds, and its change since the load before."""
+    cat = Catalog(spark, root)
+    store = TableStore(spark, fresh_run_folder(spark, "report_history"), fresh=True)
+    for at in cat.load_times:
+        load_raw(store, tables.rows_of_load(cat.title_loads, at), tables.rows_of_load(cat.credit_loads, at))
+        build_and_test(store, cat.quality_rules, at, merge=False)
+    return reports_of(store).changes()
+
+
+def run_csv_batches(spark: SparkSession, folder: str, rules: DataFrame, store: TableStore) -> list[str]:
+    """The daily run for each batch of CSV files under `folder`, in order; returns the batches that ran.
+
+    `folder` holds `kind=<titles|credits>/batch_id=<id>/...`. Columns are bound by each
+    file's own header, and columns beyond the known ones are kept in the raw tables.
+    Rejected and empty files are listed in the table `quarantine` with the reason. Both
+    raw tables are replaced together; a batch without a usable file of either kind
+    changes no other table. Facts are merged by key, and each run keeps its report.
+    """
+    files, ran = csv_files.landed_csv_files(spark, folder), []
+    for batch in sorted(r[0] for r in files.select("batch_id").distinct().collect()):
+        run_ts = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
+        records = landing.parsed_files(
+            files.where(F.col("batch_id") == batch), keep=("arrival_id", "path", "kind", "batch_id")
+        ).persist()
+        try:
+            columns = landing.header_names(records)
+            txn = store.transaction()
+            txn.append("quarantine", landing.quarantined_files(records))
+            if {kind for _, kind in columns} >= {"titles", "credits"}:
+                for kind, name, known in (("titles", "titles_raw", tables.TITLE_COLUMNS),
+                                          ("credits", "credits_raw", tables.CREDIT_COLUMNS)):
+                    found = columns[batch, kind]
+                    absent = [c.upper() for c in known if c.upper() not in found]
+                    txn.replace(name, landing.raw_table_from_records(
+                        records.where(F.col("kind") == kind), found + absent, run_ts), tag=batch)
+                ran.append(batch)
+            txn.commit()
+        finally:
+            records.unpersist()
+        if ran[-1:] == [batch]:
+            build_and_test(store, rules, run_ts)
+    return ran
+
+
+def csv_files_to_facts(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
+    """Run every batch of CSV files under `folder` into a fresh store; the actor fact after the last."""
+    store = TableStore(spark, fresh_run_folder(spark, "csv_to_facts"), fresh=True)
+    run_csv_batches(spark, folder, rules, store)
+    facts = store.read("actors_dominating_fact")
+    if facts is None:
+        return spark.createDataFrame([], "genre string, actor_name string, total_performances bigint, _updated_at timestamp_ntz")
+    return facts
+
+
 # ---------------------------------------------------------------------------- load mechanics
 
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
@@ -188,10 +284,7 @@ def gated_daily_run(spark: SparkSession, root: str) -> DataFrame:
     error-level rule is withheld and keeps its previous version (here: none), so its
     `written` is false and `rows` NULL.
     """
-    cat = Catalog(spark, root)
-    store = TableStore(spark, fresh_run_folder(spark, "gated_run"), fresh=True)
-    result = run_daily(spark, cat, store, gate=True)
-    rows = result["rows"]
+    rows = _run_latest(spark, root, "gated_run", gate=True)[1]["rows"]
     order = RAW_TABLES + STAGE_TABLES + FACT_TABLES
     return spark.createDataFrame(
         [(name, name in rows, rows.get(name)) for name in order],

@@ -79,27 +79,6 @@ def suite_report(rules_df: DataFrame, build: LoadBuild) -> DataFrame:
     )
 
 
-class CachedModels:
-    """Models of a build kept in memory (spilling to disk) while several jobs reuse them.
-
-    Cached rows are recomputed from their lineage if an executor is lost.
-    """
-
-    def __init__(self, build):
-        self.build = build
-        self.held: dict[str, DataFrame] = {}
-
-    def model(self, name: str) -> DataFrame:
-        if name not in self.held:
-            self.held[name] = self.build.model(name).persist()
-        return self.held[name]
-
-    def release(self) -> None:
-        for df in self.held.values():
-            df.unpersist()
-        self.held = {}
-
-
 def _rule_subset(cat: Catalog, test: str) -> tuple[DataFrame, list[quality.Rule]]:
     rules_df = cat.quality_rules.where(F.col("test") == test)
     return rules_df, quality.read_rules(rules_df)
@@ -141,15 +120,6 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     return _value_check(spark, root, "accepted_values")
 
 
-def quality_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-freshness rule with its failures and pass / warn / error status.
-
-    Each model is scanned twice: once for all its row rules, once for all its value rules.
-    """
-    cat = Catalog(spark, root)
-    return suite_report(cat.quality_rules, cat.latest)
-
-
 def suite_totals(report: DataFrame) -> dict[str, int]:
     """Counts of pass, warn and error in a suite report (a handful of rows)."""
     totals = {"pass": 0, "warn": 0, "error": 0}
@@ -170,38 +140,43 @@ def raise_on_error(report: DataFrame) -> dict[str, int]:
     return totals
 
 
-def write_audits(store: TableStore, build: LoadBuild, report_rows: list, rules: list[quality.Rule]) -> DataFrame:
-    """Write one audit table per failing rule, clear those of passing rules; report rows stored."""
-    spark = store.spark
-    by_id = {r.rule_id: r for r in rules}
-    failing = {int(r["rule_id"]) for r in report_rows if int(r["failures"]) > 0}
-    written = []
-    for rule_id, rule in sorted(by_id.items()):
-        name = f"audit_rule_{rule_id}"
-        if rule_id not in failing:
-            if store.exists(name):
-                store.replace(name, spark.createDataFrame([], "rule_id bigint"))
-            continue
-        model = build.model(rule.model)
-        if rule.test in quality.ROW_TESTS:
-            audit = quality.failing_rows(model, rule)
-        else:
-            audit = quality.value_rule_counts(model, [rule])
-        written.append((rule_id, store.replace(name, audit)))
-    return spark.createDataFrame(written, "rule_id bigint, audit_rows bigint")
-
-
-def store_failures(spark: SparkSession, root: str) -> DataFrame:
-    """Write each failing rule's offending rows or values to its own audit table."""
-    cat = Catalog(spark, root)
-    rules_df = cat.quality_rules.where(F.col("test") != "freshness")
-    models = CachedModels(cat.latest)
-    try:
-        report = suite_report(rules_df, models).collect()
-        store = TableStore(spark, fresh_run_folder(spark, "audits"), fresh=True)
-        return write_audits(store, models, report, quality.read_rules(rules_df))
-    finally:
-        models.release()
+def audit_name(rule: quality.Rule) -> str:
+    """The stored table that holds the failures of `rule`, in its own partition `rule_id`."""
+    return f"{rule.model}_failing_{'rows' if rule.test in quality.ROW_TESTS else 'values'}"
+
+
+def audit_table(audits: TableStore, rule: quality.Rule) -> DataFrame:
+    """What breaks `rule`: rows of its model with all columns, or values with their counts."""
+    return audits.read(audit_name(rule)).where(F.col("rule_id") == rule.rule_id).drop("rule_id")
+
+
+def write_audits(audits: TableStore, build: LoadBuild, rules: list[quality.Rule]) -> DataFrame:
+    """Store what breaks each rule, and return (rule_id, audit_rows) of the rules with failures.
+
+    Each model is read once for its row rules and once for its value rules, however many
+    there are; the writer deals the failures out to a partition for each rule. Earlier
+    failures of these models are replaced, so a rule that passes leaves none.
+    """
+    txn, names = audits.transaction(), []
+    for model, some in _by_model(rules).items():
+        for tests, find in ((quality.ROW_TESTS, quality.tagged_failures), (quality.VALUE_TESTS, quality.value_rule_counts)):
+            chosen = [r for r in some if r.test in tests]
+            if chosen:
+                names.append(audit_name(chosen[0]))
+                txn.replace(names[-1], find(build.model(model), chosen), partition_by=["rule_id"])
+    txn.commit()
+    empty = audits.spark.createDataFrame([], "rule_id bigint")
+    stored = reduce(DataFrame.unionByName, (audits.read(n).select("rule_id") for n in names), empty)
+    return stored.groupBy("rule_id").agg(F.count(F.lit(1)).alias("audit_rows"))
+
+
+def with_status(rules_df: DataFrame, failures: DataFrame) -> DataFrame:
+    """One row per rule, from (rule_id, audit_rows) of those with failures."""
+    return rules_df.join(failures, "rule_id", "left").select(
+        "rule_id", "model", "column_name", "test", "severity",
+        F.coalesce("audit_rows", F.lit(0)).cast("long").alias("failures"),
+        F.when(F.col("audit_rows") > 0, F.col("severity")).otherwise("pass").alias("status"),
+    )
 
 
 def freshness_report(rules_df: DataFrame, sources: dict[str, DataFrame], run_ts: _dt.datetime) -> DataFrame:
@@ -247,12 +222,6 @@ def gate_decisions(report: DataFrame) -> DataFrame:
     )
 
 
-def quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Which facts may be written: a fact is withheld when an upstream error-level rule fails."""
-    cat = Catalog(spark, root)
-    return gate_decisions(suite_report(cat.quality_rules, cat.latest))
-
-
 CHECK_NOT_NULL_SQL = with_latest("""
 SELECT rule_id, model, column_name, CAST(CASE model || '.' || column_name
   WHEN 'titles_raw.id' THEN (SELECT count(*) FROM raw_titles WHERE id IS NULL)

@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 from reelflow.functions.columns import missing_to_null
 from reelflow.operators import history, incremental
 from reelflow.plans.context import Catalog, LoadBuild
+from reelflow.plans.models import FACT_KEYS
 from reelflow.plans.sql_parts import RAW_CREDIT_COLUMNS_SQL, RAW_TITLE_COLUMNS_SQL, clean_list, to_long, with_latest, with_latest_and_previous
 from reelflow.session import fresh_run_folder
 from reelflow.sources import tables
 from reelflow.sources.store import TableStore
 
-FACT_KEYS: dict[str, tuple[str, ...]] = {
-    "popularity_fact": ("id",),
-    "actors_dominating_fact": ("genre", "actor_name"),
-    "content_type_share_fact": ("genre",),
-}
-
 # The high-water mark of the example refresh: the latest stamp of a target built
 # from the retried load of 2026-03-02.
 EXAMPLE_HIGH_WATER = _dt.datetime(2026, 3, 2, 2, 47, 30)

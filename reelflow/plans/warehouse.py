@@ -11,6 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelflow.operators.incremental import merge_upsert
 from reelflow.plans import models
 from reelflow.plans.context import Catalog
 from reelflow.session import fresh_run_folder
@@ -39,8 +40,8 @@ def load_raw(store: TableStore, title_rows: DataFrame, credit_rows: DataFrame) -
     """Replace both raw tables with one load (missing tokens as NULL), in one commit."""
     txn = store.transaction()
     counts = {
-        "titles_raw": txn.replace("titles_raw", tables.raw_titles(title_rows)),
-        "credits_raw": txn.replace("credits_raw", tables.raw_credits(credit_rows)),
+        "titles_raw": txn.replace("titles_raw", tables.raw_rows(title_rows, tables.TITLE_COLUMNS)),
+        "credits_raw": txn.replace("credits_raw", tables.raw_rows(credit_rows, tables.CREDIT_COLUMNS)),
     }
     txn.commit()
     return counts
@@ -59,22 +60,28 @@ def build_stages(store: TableStore, run_ts: _dt.datetime) -> dict[str, int]:
     return counts
 
 
-def build_facts(store: TableStore, run_ts: _dt.datetime, only: tuple[str, ...] = FACT_TABLES) -> dict[str, int]:
-    """Full builds of the facts from the stored stages."""
+def build_facts(store: TableStore, run_ts: _dt.datetime, only: tuple[str, ...] = FACT_TABLES,
+                merge: bool = True) -> dict[str, int]:
+    """Build the facts from the stored stages and merge them into their earlier versions by key.
+
+    Rows of keys that the new build lacks stay as they were, so removed titles keep their
+    last values. `merge=False` replaces the facts. All of them appear in one commit.
+    """
     details, credits, scores = (store.read(n) for n in STAGE_TABLES)
     builders = {
         "popularity_fact": lambda: models.popularity_fact(details, scores, run_ts),
         "actors_dominating_fact": lambda: models.actors_dominating_fact(details, credits, run_ts),
         "content_type_share_fact": lambda: models.content_type_share_fact(details, run_ts),
     }
-    txn = store.transaction()
-    counts = {name: txn.replace(name, builders[name]()) for name in FACT_TABLES if name in only}
+    txn, counts = store.transaction(), {}
+    for name in FACT_TABLES:
+        if name in only:
+            earlier = store.read(name) if merge else None
+            counts[name] = txn.replace(name, merge_upsert(earlier, builders[name](), models.FACT_KEYS[name]))
     txn.commit()
     return counts
 
 
-
-
 def materialize_latest(spark: SparkSession, cat: Catalog, run_ts: _dt.datetime | None = None) -> StoredModels:
     """Raw, stage and fact tables of the latest loads written to a fresh store."""
     store = TableStore(spark, fresh_run_folder(spark, "models"), fresh=True)

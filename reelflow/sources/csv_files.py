@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.functions.columns import MISSING_TOKENS, missing_to_null
 
@@ -58,6 +59,23 @@ def read_csv_snapshot(spark: SparkSession, path: str, mode: str = "FAILFAST", in
     )
 
 
+def landed_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under `folder/kind=<kind>/batch_id=<batch>/`, one row each with the whole `body`.
+
+    `arrival_id` is a hash of the path, `landed_at` when the file was last written. Parse bodies with `csv_text.parse_csv_bodies`,
+    which binds the columns of each file by its own header. Spark lists no files of zero
+    bytes, so those are not seen; a file of nothing but line ends is, as an empty one.
+    """
+    files = (
+        spark.read.schema("body string, kind string, batch_id string").option("wholetext", "true")
+        .format("text").load(folder)
+    )
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("arrival_id"), F.col("_metadata.file_path").alias("path"), "kind", "batch_id",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), "body",
+    )
+
+
 def write_csv_snapshot(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write `df` as headed CSV that `read_csv_snapshot` reads back unchanged.
 

@@ -105,7 +105,9 @@ class TableStore:
         if self._log is None:
             try:
                 log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 log = []
             self._log = sorted(log, key=lambda r: (r["committed_at"], r["version"]))
         return self._log

@@ -60,12 +60,6 @@ def latest_load_time(loads: DataFrame, column: str = "_loaded_at") -> _dt.dateti
     return loads.agg(F.max(column)).first()[0]
 
 
-def previous_load_time(loads: DataFrame, column: str = "_loaded_at") -> _dt.datetime | None:
-    """Second greatest load time, or None when there are fewer than two loads."""
-    times = load_times(loads, column)
-    return times[-2] if len(times) >= 2 else None
-
-
 def rows_of_load(loads: DataFrame, at: _dt.datetime | None, column: str = "_loaded_at") -> DataFrame:
     """The rows of the load stamped `at` (no rows when `at` is None)."""
     if at is None:
@@ -73,6 +67,20 @@ def rows_of_load(loads: DataFrame, at: _dt.datetime | None, column: str = "_load
     return loads.where(F.col(column) == ts_literal(at))
 
 
+def raw_rows(rows: DataFrame, known: tuple[str, ...], tokens=MISSING_TOKENS) -> DataFrame:
+    """Rows of a load as the loader stores them: every column of the feed, tokens as NULL.
+
+    The `known` columns come first; columns that the feed has beyond them are kept.
+    """
+    others = [c for c in rows.columns if c.lower() not in (*known, "load_id", "_loaded_at")]
+    text = {f.name for f in rows.schema if f.dataType.simpleString() == "string"}
+    toks = list(tokens)
+    return rows.select(
+        "_loaded_at", *[missing_to_null(c, toks).alias(c) for c in known],
+        *[(missing_to_null(c, toks) if c in text else F.col(c)).alias(c) for c in others],
+    )
+
+
 def raw_titles(title_rows: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Raw titles as the loader stores them: `_loaded_at` and the fifteen columns, tokens as NULL."""
     toks = list(tokens)

@@ -12,7 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.plans import pipeline, refresh
+from reelflow.operators import quality
+from reelflow.plans import pipeline, quality_runs, refresh
 from reelflow.plans.context import Catalog
 from reelflow.sources.store import TableStore
 from reelflow.sources.tables import CREDIT_COLUMNS, TITLE_COLUMNS
@@ -85,8 +86,9 @@ def test_daily_run_stores_failures(spark, dirty_two_days):
     store = TableStore(spark, tempfile.mkdtemp(prefix="daily-"), fresh=True)
     result = pipeline.run_daily(spark, cat, store)
     failing = [r for r in result["report"].collect() if r["status"] != "pass"]
-    audits = TableStore(spark, f"{store.root}/_audits")
-    assert failing and all(audits.read(f"audit_rule_{r['rule_id']}").count() >= 1 for r in failing)
+    rules = {r.rule_id: r for r in quality.read_rules(cat.quality_rules)}
+    kept = {r["rule_id"]: quality_runs.audit_table(pipeline.audits_of(store), rules[r["rule_id"]]).count() for r in failing}
+    assert failing and kept == {r["rule_id"]: r["failures"] for r in failing}
 
 
 def test_replay_resumes_after_a_stop(spark, dirty_two_days):
