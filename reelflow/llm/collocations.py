@@ -30,7 +30,7 @@ from reelflow.llm.common import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 # A-Z become small, tabs spaces, and whatever ends a piece a full stop.
 LETTERS = bytes(ord(".") if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 FILTER_BITS = 2**26
@@ -50,7 +50,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]
     """(language, texts) in slices of bounded size."""
     for batch in batches:
         held: dict[str, tuple[list[str], int]] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+        for lang, text in zip(batch["lang"], batch["text"], strict=True):
+            lang, text = lang.as_py(), text.as_py()
             texts, size = held.pop(lang, ([], 0))
             texts.append(text)
             if size + len(text) >= SLICE_BYTES:
@@ -77,8 +78,9 @@ def count_longer(prefixes: dict[str, list[bytes]], longest: int, known: np.ndarr
     """A counter of every phrase that begins with one of `prefixes` (all of one length), up to `longest` words.
 
     The filters keep out most phrases too rare to matter: `known` has the frequent words,
-    `pairs` the frequent pairs among words that have been grown, `later` all other words. With a
-    count come the least and greatest hash of the word on its left, 0 where a piece begins.
+    `pairs` the frequent pairs among words that have been grown, `later` all other words. When
+    pairs are grown, they are counted once more themselves, and with each count come the least
+    and greatest hash of the word on its left, 0 where a piece begins.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in slices(batches):
@@ -108,6 +110,20 @@ def count_longer(prefixes: dict[str, list[bytes]], longest: int, known: np.ndarr
                 found = np.minimum(np.searchsorted(keys, mine), len(keys) - 1)
                 hit = keys[found] == mine
                 place, mark = place[hit], found[hit]
+
+            def groups(key: np.ndarray) -> pa.RecordBatch:
+                """The phrases at `place`, which is in order of `key`, a number for each phrase."""
+                first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+                phrases = pc.binary_join_element_wise(*(spelt.take(pa.array(codes[place[first] + k])) for k in range(size)), b" ")
+                counts, left = np.diff(np.append(first, len(key))), side[codes[place - 1]]
+                if longest == 2:  # most pairs are too rare to matter: their left sides can wait
+                    return to_batch(lang, phrases, counts)
+                return to_batch(lang, phrases, counts, np.minimum.reduceat(left, first), np.maximum.reduceat(left, first))
+
+            if size == 2 and len(place):
+                order = np.argsort(mark, kind="stable")
+                place, mark = place[order], mark[order]
+                yield groups(mark)
             while size < longest and len(place):
                 last, new = codes[place + size - 1], codes[place + size]
                 good = frequent[new]
@@ -116,14 +132,11 @@ def count_longer(prefixes: dict[str, list[bytes]], longest: int, known: np.ndarr
                 place, key = place[good], mark[good] * len(words) + new[good]
                 order = np.argsort(key, kind="stable")
                 place, key = place[order], key[order]
-                first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-                if not len(first):
+                if not len(key):
                     break
                 size += 1
-                counts = np.diff(np.append(first, len(key)))
-                mark, left = np.repeat(np.arange(len(first)), counts), side[codes[place - 1]]
-                phrases = pc.binary_join_element_wise(*(spelt.take(pa.array(codes[place[first] + k])) for k in range(size)), b" ")
-                yield to_batch(lang, phrases, counts, np.minimum.reduceat(left, first), np.maximum.reduceat(left, first))
+                yield groups(key)
+                mark = np.cumsum(np.append(False, key[1:] != key[:-1]))
 
     return count
 
@@ -175,6 +188,7 @@ class Growth:
         self.words = counted.where(F.col("n") >= least)
         self.known = bitmap_of(self.words.select(word_hash(F.col("phrase")).alias("hash")))
         self.phrases = self.words.withColumn("only", F.lit(False))
+        self.pairs = self.phrases.limit(0)
         self.grown = self.words.select("lang", "phrase").limit(0)
 
     def grow(self, prefixes: DataFrame, size: int) -> None:
@@ -197,16 +211,23 @@ class Growth:
                 self.texts.mapInArrow(count, COUNTED).groupBy("lang", "phrase")
                 .agg(F.sum("n").alias("n"), ((low == high) & (low != 0)).alias("only")).where(F.col("n") >= self.least)
             )
-            self.phrases = self.phrases.unionByName(stored(found, "phrase-counts"))
+            found = stored(found.withColumn("only", F.coalesce("only", F.lit(False))), "phrase-counts")
+            if size == 1:
+                self.phrases = self.phrases.unionByName(found)
+            else:
+                self.phrases = self.phrases.unionByName(found.where(words_in("phrase") > 2))
+                self.pairs = self.pairs.unionByName(found.where(words_in("phrase") == 2))
         if parts:
             self.grown = self.grown.unionByName(todo)
 
     def candidates(self, roots: DataFrame) -> DataFrame:
         """(lang, phrase, n): phrases that begin with one of `roots` and are not always part of one longer phrase."""
         size = words_in("phrase")
+        # Pairs that begin with a root have been grown, and their left sides are known from that.
+        phrases = self.phrases.where(size > 2).unionByName(self.pairs)
         longer = self.phrases.where(size > 2).select("lang", leading("phrase", size - 1).alias("phrase"), F.col("n").alias("most"))
         return (
-            self.phrases.where(size > 1).withColumn("root", leading("phrase", 1)).join(roots, ["lang", "root"], "left_semi")
+            phrases.withColumn("root", leading("phrase", 1)).join(roots, ["lang", "root"], "left_semi")
             .join(longer.groupBy("lang", "phrase").agg(F.max("most").alias("most")), ["lang", "phrase"], "left")
             .where((size == self.longest) | (~F.col("only") & (F.coalesce("most", F.lit(0)) < F.col("n"))))
             .select("lang", "phrase", "n")
