@@ -14,6 +14,7 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
@@ -121,14 +122,14 @@ def train_quality(docs: DataFrame, text_col: str = "text", *, most_rows: int = 2
     """Learn what good text looks like from `docs` alone.
 
     The labellers' accuracies come from the votes on every text. The scorer is fitted to a
-    sample of about `most_rows` texts, each once as good and once as poor, weighted by its
+    sample of at most about `most_rows` distinct texts, each once as good and once as poor, weighted by its
     posterior. Null texts count as empty; with no text at all, every text scores 0.5.
     """
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = texts.count()
     share = min(1.0, most_rows / max(1, total))
     schema = T.StructType([
-        T.StructField("votes", T.ArrayType(T.IntegerType())), T.StructField("n", T.LongType()),
+        T.StructField("votes", T.ArrayType(T.IntegerType())), T.StructField("n", T.LongType()), T.StructField("mark", T.LongType()),
         T.StructField("at", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.DoubleType())),
     ])
 
@@ -139,9 +140,10 @@ def train_quality(docs: DataFrame, text_col: str = "text", *, most_rows: int = 2
             for text in batch["text"]:
                 votes, values = describe(text, shapes)
                 patterns[tuple(votes)] += 1
-                if crc32(text[:2000].encode(errors="replace")) < share * 2**32:
-                    sample.append((votes, 0, sorted(values), [values[k] for k in sorted(values)]))
-            yield pd.DataFrame([(list(p), n, None, None) for p, n in patterns.items()] + sample, columns=schema.names)
+                mark = int.from_bytes(blake2b(text.encode(errors="replace"), digest_size=8).digest(), signed=True)
+                if mark + 2**63 < share * 2**64:
+                    sample.append((votes, 0, mark, sorted(values), [values[k] for k in sorted(values)]))
+            yield pd.DataFrame([(list(p), n, 0, None, None) for p, n in patterns.items()] + sample, columns=schema.names)
 
     seen = stored(texts.mapInPandas(vote, schema), "quality-votes")
     patterns = {
@@ -153,7 +155,7 @@ def train_quality(docs: DataFrame, text_col: str = "text", *, most_rows: int = 2
 
     posterior = docs.sparkSession.createDataFrame([(list(p), g) for p, g in good.items()], "votes array<int>, good double")
     vector = F.udf(lambda at, values: SparseVector(BUCKETS, at, values), VectorUDT())
-    sample = seen.where("n = 0").join(F.broadcast(posterior), "votes").select(vector("at", "values").alias("features"), "good")
+    sample = seen.where("n = 0").dropDuplicates(["mark"]).join(F.broadcast(posterior), "votes").select(vector("at", "values").alias("features"), "good")
     pairs = stored(
         sample.select("features", F.lit(1.0).alias("label"), F.col("good").alias("weight"))
         .unionByName(sample.select("features", F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))),
@@ -169,17 +171,16 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
     A null text counts as empty. Rows are scored where they lie. A column that is already
     called `quality` is replaced.
     """
-    docs = docs.select(*(c for c in docs.columns if c != "quality"))
-    at = docs.columns.index(text_col)
+    weights = model.weights.tolist()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes, weights = Shapes(), model.weights.tolist()
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shapes = Shapes()
         for batch in batches:
             margins = np.array([
-                sum(weights[k] * v for k, v in describe(t or "", shapes)[1].items())
-                for t in batch.column(at).to_pylist()
+                sum(weights[k] * v for k, v in describe(text.as_py() or "", shapes)[1].items()) for text in batch
             ], float) + model.intercept
-            scores = pa.array(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "quality"])
+            yield pa.array(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("quality", T.DoubleType())]))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "quality"]
+    return docs.select(*kept, score(F.col(f"`{text_col}`")).alias("quality"))

@@ -27,7 +27,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelflow.llm.common import stored
 
@@ -122,25 +121,23 @@ def learn_lexicon(rows: DataFrame, most: int = 5000) -> frozenset[str]:
     return frozenset(r["term"] for r in found.select("term").collect())
 
 
-def add_features(docs: DataFrame, lexicon: frozenset[str], text_col: str = "text") -> DataFrame:
-    """`docs` with a vector column `_features` of the values of FEATURES; no row moves."""
-    at = docs.columns.index(text_col)
+def measured_text(text: Column, lexicon: frozenset[str]) -> Column:
+    """The values of FEATURES for a column of texts, as a vector. Only the text travels to Python."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<double>")
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = Hits(lexicon)
         for batch in batches:
-            values = pa.array([features(t or "", known) for t in batch.column(at).to_pylist()], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "_features"])
+            yield pa.array((features(text.as_py() or "", known) for text in batch), pa.list_(pa.float64()))
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("_features", T.ArrayType(T.DoubleType()))])
-    return docs.mapInArrow(measure, schema).withColumn("_features", array_to_vector("_features"))
+    return array_to_vector(measure(text))
 
 
 def train_toxicity(labelled: DataFrame, *, most_rows: int = 20_000, trees: int = 20) -> ToxicityModel:
     """Learn from (text, toxic) with toxic 0 or 1, on a sample of about `most_rows` distinct texts.
 
     Rows with a null label are left out; a null text counts as empty. Without labelled texts
-    of both kinds there is nothing to learn, and ValueError is raised.
+    of both kinds there is nothing to learn, and the model scores every text 0.
     """
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(
         F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic")
@@ -151,13 +148,13 @@ def train_toxicity(labelled: DataFrame, *, most_rows: int = 20_000, trees: int =
     at = _part(F.col("text"))
     rows = rows.withColumn("late", at % 4 == 3)
     first, second = rows.where(at < 50), rows.where(at >= 50)
+    measure = lambda some, words: some.select("toxic", "late", measured_text(F.col("text"), words).alias("_features"))
     measured = stored(
-        add_features(first, learn_lexicon(second)).unionByName(add_features(second, learn_lexicon(first))).drop("text"),
-        "toxicity-features",
+        measure(first, learn_lexicon(second)).unionByName(measure(second, learn_lexicon(first))), "toxicity-features"
     )
     kinds = {(r["late"], r["toxic"]) for r in measured.select("late", "toxic").distinct().collect()}
     if {t for _, t in kinds} != {0.0, 1.0}:
-        raise ValueError("labelled texts of both kinds are needed")
+        return ToxicityModel(frozenset(), None, None)
     fit_on = measured.where("NOT late") if {(False, 0.0), (False, 1.0)} <= kinds else measured
     check_on = measured.where("late") if {(True, 0.0), (True, 1.0)} <= kinds else measured
     trainer = GBTClassifier(
@@ -179,9 +176,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     A null text counts as empty. Texts on one step of the calibration are ordered by the
     trees' margin within 0.1 %. Rows are scored where they lie. A column that is already
-    called `toxicity` is replaced.
+    called `toxicity` is replaced; others may have any name.
     """
-    kept = [c for c in docs.columns if c != "toxicity"]
-    scored = model.calibration.transform(_margins(model.trees, add_features(docs.select(*kept), model.lexicon, text_col)))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "toxicity"]
+    if model.trees is None:
+        return docs.select(*kept, F.lit(0.0).alias("toxicity"))
+    # The rows travel in one column, so that theirs cannot clash with those of the trees.
+    measured = docs.select(F.struct(*kept).alias("_row"), measured_text(F.col(f"`{text_col}`"), model.lexicon).alias("_features"))
+    scored = model.calibration.transform(_margins(model.trees, measured))
     score = 0.999 * F.col("_calibrated") + 0.001 * (F.col("_margin") + 1) / 2
-    return scored.select(*kept, score.alias("toxicity"))
+    return scored.select("_row.*", score.alias("toxicity"))
