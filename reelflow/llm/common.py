@@ -32,6 +32,21 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame, most_slots: int = 2**18) -> DataFrame:
+    """`rows` without nearly all whose `key` is not in `wanted`; run it before a semi join on `key`.
+
+    The wanted keys are hashed into a bitmap of 16 bits each, held as one long per 64 bits, and
+    the rows are looked up in it where they lie. At most `most_slots` longs are broadcast; with
+    more keys than they serve well, more rows pass, and none that is wanted is ever lost.
+    """
+    slots = min(most_slots, 1 << max(4, (wanted.count() // 4).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(64 * slots))
+    slot, bit = F.shiftright(place, 6).alias("_slot"), F.pmod(place, F.lit(64)).cast("int")
+    bits = wanted.select(slot, bit.alias("_bit")).groupBy("_slot").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    found = rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot")
+    return found.where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def gapless_rank(rows: DataFrame, groups: list[str], by: str, name: str, chunk_rows: int = 20_000) -> DataFrame:
     """Number the rows of each group 0, 1, 2, ... in column `name`, whatever a group's size.
 

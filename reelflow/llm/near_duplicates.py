@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from pyspark.sql.types import IntegralType
 
-from reelflow.llm.common import stored
+from reelflow.llm.common import likely_in, stored
 from reelflow.operators.graph import connected_components
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -306,7 +306,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     # A table of marks alone is the most likely to be small enough for a broadcast.
     wanted = stored(bands.select(F.col("chosen").alias("mark")).distinct(), "near-marks")
     compared = (
-        texts.join(wanted, "mark", "left_semi")
+        likely_in(texts, "mark", wanted)
         .join(small.unionByName(large).withColumnRenamed("chosen", "mark"), "mark")
         .select("component", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "cell",
                 "node", "text")

@@ -16,6 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reelflow.llm import archives, near_duplicates
+from reelflow.llm.common import likely_in
 from reelflow.llm.exact_duplicates import drop_exact_duplicates, label_exact_duplicates
 from reelflow.llm.line_duplicates import drop_repeated_lines, repeated_lines
 from reelflow.llm.neighbours import nearest_neighbours
@@ -251,3 +252,21 @@ def test_empty_tables(docs):
                 pack_documents, shard_by_bytes, encode_documents):
         assert job(none).count() == 0
     assert score_quality(none, train_quality(none)).count() == 0
+
+
+def test_scores_keep_any_column_and_need_no_labels(spark):
+    rows = [(k, f"you are a {'rotten fool' if k % 2 else 'kind friend'} number {k}", float(k), k % 2) for k in range(200)]
+    docs = spark.createDataFrame([*rows, (None, None, None, None)], "_raw long, text string, _margin double, toxic long")
+    score = {r["_raw"]: r for r in score_toxicity(docs, train_toxicity(docs)).collect()}
+    assert all(score[k]["_margin"] == k for k in range(200)) and len(score) == 201
+    assert min(score[k]["toxicity"] for k in range(1, 200, 2)) > 0.5 > max(score[k]["toxicity"] for k in range(0, 200, 2))
+    for labelled in (docs.limit(0), docs.where("toxic = 1")):
+        assert {r["toxicity"] for r in score_toxicity(docs, train_toxicity(labelled)).collect()} == {0.0}
+
+
+def test_bitmap_filter_loses_no_wanted_row(spark):
+    rows, wanted = spark.range(20_000).withColumnRenamed("id", "key"), spark.range(0, 20_000, 97).withColumnRenamed("id", "key")
+    kept = {r["key"] for r in likely_in(rows, "key", wanted).collect()}
+    assert kept >= set(range(0, 20_000, 97)) and len(kept) < 3_000
+    assert likely_in(rows, "key", wanted, most_slots=1).count() >= 207
+    assert likely_in(rows, "key", wanted.limit(0)).count() == 0
