@@ -206,12 +206,15 @@ class Growth:
             for r in todo.where(F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part).collect():
                 chosen.setdefault(r["lang"], []).append(r["phrase"].encode("utf-8"))
             count = count_longer(chosen, 2 if size == 1 else self.longest, self.known, pairs, later)
-            low, high = F.min("left_low"), F.max("left_high")
-            found = (
-                self.texts.mapInArrow(count, COUNTED).groupBy("lang", "phrase")
-                .agg(F.sum("n").alias("n"), ((low == high) & (low != 0)).alias("only")).where(F.col("n") >= self.least)
-            )
-            found = stored(found.withColumn("only", F.coalesce("only", F.lit(False))), "phrase-counts")
+            counts = self.texts.mapInArrow(count, COUNTED)
+            if size == 1:
+                found = self.frequent_pairs(counts)
+            else:
+                low, high = F.min("left_low"), F.max("left_high")
+                found = counts.groupBy("lang", "phrase").agg(
+                    F.sum("n").alias("n"), F.coalesce((low == high) & (low != 0), F.lit(False)).alias("only")
+                ).where(F.col("n") >= self.least)
+            found = stored(found, "phrase-counts")
             if size == 1:
                 self.phrases = self.phrases.unionByName(found)
             else:
@@ -220,6 +223,15 @@ class Growth:
         if parts:
             self.grown = self.grown.unionByName(todo)
 
+    def frequent_pairs(self, counts: DataFrame) -> DataFrame:
+        """Summed `counts` of pairs. Most pairs are rare and still have to be shuffled, so each goes as one key and its count."""
+        key = F.concat("lang", F.lit("\n"), "phrase")  # no phrase holds a line end
+        return (
+            counts.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= self.least)
+            .withColumn("phrase", F.substring_index("key", "\n", -1))
+            .select(F.expr("left(key, length(key) - length(phrase) - 1)").alias("lang"), "phrase", "n", F.lit(False).alias("only"))
+        )
+
     def candidates(self, roots: DataFrame) -> DataFrame:
         """(lang, phrase, n): phrases that begin with one of `roots` and are not always part of one longer phrase."""
         size = words_in("phrase")
