@@ -3,10 +3,8 @@
 The network is never built as all pairs of a title. It is kept as the bipartite set
 of (title, person) memberships, which grows linearly with the credits:
 
-* pairs sharing two or more titles come from light titles (cast at most
-  `heavy_cast`), whose pairs are emitted directly, and from memberships of heavy
-  titles, joined per person, so a title with an enormous cast never has its pairs
-  enumerated unless they are part of the result;
+* pairs sharing two or more titles meet in the smaller ones: each person's largest title
+  brings nobody together, so a title that most people are in never has its pairs listed;
 * connected components run the alternating large-star / small-star algorithm
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) on star
   edges that tie every member of a title to the title's least member;
@@ -25,9 +23,6 @@ from pyspark.sql import functions as F
 
 from reelflow.session import cut_lineage
 
-# Titles whose cast exceeds this many people are handled without listing their pairs.
-HEAVY_CAST = 1000
-
 
 def memberships(credits: DataFrame, role: str = "ACTOR") -> DataFrame:
     """Distinct (id, name) of one role: the bipartite title-person graph."""
@@ -38,61 +33,34 @@ def _cast_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("id").agg(F.count(F.lit(1)).alias("cast"))
 
 
-def shared_title_counts(members: DataFrame, min_shared: int = 2, heavy_cast: int = HEAVY_CAST) -> DataFrame:
-    """(name_a, name_b, titles_together) for name_a < name_b sharing at least `min_shared` titles.
+def shared_title_counts(members: DataFrame) -> DataFrame:
+    """(name_a, name_b, titles_together) for name_a < name_b with at least two titles in common.
 
-    `min_shared` must be at least 1; with 1 every co-acting pair is listed, which is
-    output-sized by definition.
+    Titles are ordered by cast, the largest last. Of two shared titles, the smaller is the last
+    title of neither person, so people only have to meet in titles that are not their last. At
+    most one more shared title remains: the smaller of their two last ones, if both are in it.
     """
-    sized = members.join(_cast_sizes(members), "id")
-    light = sized.where(F.col("cast") <= heavy_cast).select("id", "name")
-    heavy = sized.where(F.col("cast") > heavy_cast).select("id", "name")
-
-    # Pairs with at least one light title in common, with their light count.
-    a, b = light.alias("a"), light.alias("b")
-    light_pairs = (
+    place = F.struct("cast", "id")
+    last = members.join(_cast_sizes(members), "id").groupBy("name").agg(
+        F.max(place).alias("last"), F.count(F.lit(1)).alias("titles")
+    ).where("titles > 1").select("name", "last")
+    met = cut_lineage(members.join(last, "name").where(F.col("id") != F.col("last.id")))
+    a, b = met.alias("a"), met.alias("b")
+    pairs = (
         a.join(b, (F.col("a.id") == F.col("b.id")) & (F.col("a.name") < F.col("b.name")))
-        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-        .groupBy("name_a", "name_b")
-        .agg(F.count(F.lit(1)).alias("light_shared"))
-    )
-    # Their heavy titles in common: each pair meets name_a's heavy titles, kept where name_b is a member.
-    ha = heavy.select(F.col("id").alias("hid"), F.col("name").alias("name_a"))
-    hb = heavy.select(F.col("id").alias("hid"), F.col("name").alias("name_b"))
-    heavy_of_light = (
-        light_pairs.select("name_a", "name_b").join(ha, "name_a").join(hb, ["hid", "name_b"])
-        .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("heavy_shared"))
-    )
-    with_light = light_pairs.join(heavy_of_light, ["name_a", "name_b"], "left").select(
-        "name_a", "name_b",
-        (F.col("light_shared") + F.coalesce("heavy_shared", F.lit(0))).alias("titles_together"),
-    )
-
-    # Pairs meeting only in heavy titles: people listed in two or more heavy titles,
-    # grouped by each pair of their heavy titles; every pair inside such a group shares
-    # both titles, so all of it is result.
-    multi = heavy.groupBy("name").agg(F.sort_array(F.collect_set("id")).alias("hids")).where(F.size("hids") >= 2)
-    title_pairs = multi.select(
-        "name",
-        F.explode(F.flatten(F.transform(
-            "hids", lambda x: F.transform(F.filter("hids", lambda y: y > x), lambda y: F.struct(x.alias("h1"), y.alias("h2")))
-        ))).alias("hp"),
-    ).select("name", "hp.h1", "hp.h2")
-    p, q = title_pairs.alias("p"), title_pairs.alias("q")
-    heavy_only = (
-        p.join(q, (F.col("p.h1") == F.col("q.h1")) & (F.col("p.h2") == F.col("q.h2")) & (F.col("p.name") < F.col("q.name")))
-        .select(F.col("p.name").alias("name_a"), F.col("q.name").alias("name_b"))
-        .distinct()
-        .join(light_pairs.select("name_a", "name_b"), ["name_a", "name_b"], "left_anti")
+        .groupBy(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
+        .agg(F.count(F.lit(1)).alias("met"), F.first("a.last").alias("last_a"), F.first("b.last").alias("last_b"))
     )
-    heavy_only_counts = (
-        heavy_only.join(ha, "name_a").join(hb, ["hid", "name_b"])
-        .groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("titles_together"))
+    # Whose last title is the larger one may or may not be in the smaller.
+    a_first = F.col("last_a") <= F.col("last_b")
+    asked = pairs.select(
+        "name_a", "name_b", "met", F.least("last_a", "last_b")["id"].alias("id"),
+        F.when(a_first, F.col("name_b")).otherwise(F.col("name_a")).alias("name"),
     )
-    result = with_light.unionByName(heavy_only_counts)
-    if min_shared > 1:
-        result = result.where(F.col("titles_together") >= min_shared)
-    return result
+    both = asked.join(members.select("id", "name", F.lit(1).alias("more")), ["id", "name"], "left")
+    return both.select(
+        "name_a", "name_b", (F.col("met") + F.coalesce("more", F.lit(0))).alias("titles_together")
+    ).where("titles_together > 1")
 
 
 def star_edges(members: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ def _actor_memberships(spark: SparkSession, root: str) -> DataFrame:
     return graph.memberships(credits, "ACTOR")
 
 
-def costar_pairs(spark: SparkSession, root: str, heavy_cast: int = graph.HEAVY_CAST) -> DataFrame:
+def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different actors who share at least two titles."""
-    return graph.shared_title_counts(_actor_memberships(spark, root), 2, heavy_cast)
+    return graph.shared_title_counts(cut_lineage(_actor_memberships(spark, root)))
 
 
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
@@ -29,10 +29,10 @@ def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.component_sizes(labels)
 
 
-def collaboration_rank(spark: SparkSession, root: str, heavy_cast: int = graph.HEAVY_CAST) -> DataFrame:
+def collaboration_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each actor's damped random-walk rank in the co-acting network (scores sum to 1)."""
     members = cut_lineage(_actor_memberships(spark, root))
-    multi = graph.shared_title_counts(members, 2, heavy_cast)
+    multi = graph.shared_title_counts(members)
     return graph.random_walk_rank(members, multi)
 
 

@@ -9,11 +9,12 @@ the rows is spread over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.columns import missing_to_null, split_pieces, upper_trim
-from reelflow.operators import sketches
 from reelflow.plans import models
 from reelflow.plans.context import Catalog
 from reelflow.plans.sql_parts import nullify, pct, with_latest
@@ -481,8 +482,22 @@ SELECT load_id, _loaded_at,
 FROM loads"""
 
 
+def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """(value, count): values on at least `share` of the rows, with counts within `error` of the rows.
+
+    One pass with Spark's frequent-items sketch, which errs by at most 3.5 rows in as many as it
+    has places for. No value below `share` - 2 * `error` is reported.
+    """
+    tracked, most = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error))
+    top = F.expr(f"approx_top_k(`{column}`, {most}, {tracked})")
+    found = rows.agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * (share - error)).select(
+        F.col("item").alias("value"), "count"
+    )
+
+
 def approx_top_people(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """People credited on at least 1% of stage credits, counted in one pass within 0.05%."""
     credits = models.credits_stage(Catalog(spark, root).raw_credits_latest)
-    found = sketches.heavy_hitters(credits, "name", share, error)
+    found = frequent_values(credits, "name", share, error)
     return found.select(F.col("value").alias("name"), F.col("count").cast("double").alias("approx_credits"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import collections
 import itertools
 import math
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.operators import sketches
+from reelflow.operators import graph
 from reelflow.plans import learning, models, network, reports
 from reelflow.plans.context import Catalog
 from tests.conftest import data_dir
@@ -59,7 +60,7 @@ def test_heavy_hitters_with_a_value_holding_a_third(spark):
     # Made-up skewed values spread over several partitions.
     values = ["hot"] * 3000 + [f"v{i % 700}" for i in range(6000)] + ["warm"] * 150
     df = spark.createDataFrame([(v,) for v in values], "name string").repartition(6)
-    found = {r[0]: r[1] for r in sketches.heavy_hitters(df, "name", 0.01, 0.0005).collect()}
+    found = {r[0]: r[1] for r in reports.frequent_values(df, "name", 0.01, 0.0005).collect()}
     total = len(values)
     exact = collections.Counter(values)
     assert {"hot", "warm"} <= set(found)
@@ -91,13 +92,24 @@ def cast_graph(spark):
     return root, sorted({r["name"] for r in rows}), shared
 
 
-@pytest.mark.parametrize("heavy", [1000, 10, 3])
-def test_costar_pairs_exact_at_any_heavy_threshold(spark, cast_graph, heavy):
+def test_costar_pairs_are_exact(spark, cast_graph):
     root, _, shared = cast_graph
-    got = {(r[0], r[1]): r[2] for r in network.costar_pairs(spark, root, heavy_cast=heavy).collect()}
+    got = {(r[0], r[1]): r[2] for r in network.costar_pairs(spark, root).collect()}
     assert got == {k: v for k, v in shared.items() if v >= 2}
 
 
+def test_costar_pairs_with_titles_that_many_share(spark):
+    # Made-up casts: everyone is in the first title, a third in the second, the rest are small or equal in size.
+    draw = random.Random(5)
+    people = [f"p{i:02}" for i in range(60)]
+    casts = [people, people[::3], people[:20], *(draw.sample(people, draw.choice((1, 2, 4, 4, 9))) for _ in range(40))]
+    rows = [(f"t{n}", p) for n, cast in enumerate(casts) for p in cast]
+    want = collections.Counter(pair for cast in casts for pair in itertools.combinations(sorted(cast), 2))
+    found = graph.shared_title_counts(spark.createDataFrame(rows, "id string, name string")).collect()
+    assert len(found) == len({(r[0], r[1]) for r in found})
+    assert {(r[0], r[1]): r[2] for r in found} == {k: v for k, v in want.items() if v >= 2}
+
+
 def test_components_match_union_find(spark, cast_graph):
     root, names, shared = cast_graph
     parent = {n: n for n in names}
