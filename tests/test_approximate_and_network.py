@@ -155,6 +155,13 @@ def test_rank_matches_power_iteration(spark, cast_graph):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_numbers_rise_in_the_given_order(spark):
+    rows = spark.range(500).select(F.concat(F.lit("n"), F.lpad("id", 4, "0")).alias("name")).repartition(7)
+    found = graph.numbered(rows, "name").orderBy("number").collect()
+    assert [r["name"] for r in found] == [f"n{k:04}" for k in range(500)]
+    assert len({r["number"] for r in found}) == 500
+
+
 def test_genre_tagger_beats_most_frequent_genre(spark, small):
     details = Catalog(spark, small).latest.details.where("description IS NOT NULL")
     labelled = details.select("id", learning.genre_labels().alias("labels")).where(F.size("labels") > 0)
