@@ -155,6 +155,17 @@ def test_rank_matches_power_iteration(spark, cast_graph):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_rank_of_a_long_chain_needs_few_rounds(spark):
+    # Made-up casts: each person shares one title with the next; repeating the walk takes over 100 rounds here.
+    n = 12
+    members = spark.createDataFrame([(f"t{k:02}", f"p{k + j:02}") for k in range(n - 1) for j in (0, 1)], "id string, name string")
+    none = spark.createDataFrame([], "name_a string, name_b string, titles_together long")
+    links = np.diag(np.ones(n - 1), 1) + np.diag(np.ones(n - 1), -1)
+    want = np.linalg.solve(np.eye(n) - 0.85 * links / links.sum(axis=0), np.full(n, 0.15 / n))
+    got = {r["name"]: r["score"] for r in graph.random_walk_rank(members, none, max_rounds=30).collect()}
+    assert [got[f"p{k:02}"] for k in range(n)] == pytest.approx(list(want), abs=1e-10)
+
+
 def test_numbers_rise_in_the_given_order(spark):
     rows = spark.range(500).select(F.concat(F.lit("n"), F.lpad("id", 4, "0")).alias("name")).repartition(7)
     found = graph.numbered(rows, "name").orderBy("number").collect()
@@ -162,6 +173,19 @@ def test_numbers_rise_in_the_given_order(spark):
     assert len({r["number"] for r in found}) == 500
 
 
+def test_values_spread_to_everyone_on_the_same_titles(spark):
+    # Made-up casts: a and b share t1; b, c and d share t2.
+    casts = {"t1": "ab", "t2": "bcd"}
+    shared = graph.SharedTitles(spark.createDataFrame([(t, p) for t, cast in casts.items() for p in cast], "id string, name string"))
+    one = {"a": 1.0, "b": 10.0, "c": 100.0, "d": 1000.0}
+    values = shared.people.join(spark.createDataFrame(list(one.items()), "name string, v double"), "name").select("p", "v")
+    sums = shared.spread(values).groupBy("p").agg(F.sum("v").alias("v")).join(shared.people, "p")
+    assert {r["name"]: (r["titles"], r["v"]) for r in sums.collect()} == {
+        "a": (1, 11.0), "b": (2, 1121.0), "c": (1, 1110.0), "d": (1, 1110.0)
+    }
+    shared.release()
+
+
 def test_genre_tagger_beats_most_frequent_genre(spark, small):
     details = Catalog(spark, small).latest.details.where("description IS NOT NULL")
     labelled = details.select("id", learning.genre_labels().alias("labels")).where(F.size("labels") > 0)
