@@ -99,3 +99,11 @@ def test_parse_and_bind(spark):
     assert (3, 0) not in rows
     bound = csv_text.bind_columns(parsed, ["id", "name"], keep=["arrival_id", "record"]).collect()
     assert sorted(tuple(r) for r in bound) == [(1, 1, "x", " Ann "), (1, 2, "y", None), (2, 1, "z", "Bo")]
+
+
+def test_few_files_reach_python_at_a_time(spark, capsys):
+    files = spark.createDataFrame([(1, "id\nx\n")], "arrival_id long, body string")
+    csv_text.parse_csv_bodies(files).where("record > 0").explain()
+    plan = capsys.readouterr().out
+    # Arrow would hold thousands of bodies in one batch; each file is parsed once.
+    assert plan.count("BatchEvalPython") == 1 and "Pandas" not in plan and "Arrow" not in plan
