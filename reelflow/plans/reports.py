@@ -84,20 +84,22 @@ def person_credit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per credited person: titles, acting and directing titles, characters, release-year span."""
     cat = Catalog(spark, root)
     credits, details = cat.latest.credits, cat.latest.details
-    counts = credits.groupBy("name").agg(
-        F.countDistinct("id").alias("titles"),
-        F.countDistinct(F.when(F.col("role") == "ACTOR", F.col("id"))).alias("acting_titles"),
-        F.countDistinct(F.when(F.col("role") == "DIRECTOR", F.col("id"))).alias("directing_titles"),
-        F.countDistinct("character").alias("characters"),
-    )
-    years = (
-        credits.select("name", "id").distinct()
-        .join(details.where(F.col("release_year").isNotNull()).select("id", "release_year").distinct(), "id")
-        .groupBy("name")
-        .agg(F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"))
-    )
-    return counts.join(years, "name", "left").select(
-        "name", "titles", "acting_titles", "directing_titles", "characters", "first_year", "last_year"
+    # Each title of a person is one row before anything is counted, so no task holds sets of ids.
+    by_title = credits.groupBy("name", "id").agg(
+        F.max(F.col("role") == "ACTOR").alias("acted"), F.max(F.col("role") == "DIRECTOR").alias("directed")
+    )
+    years = details.groupBy("id").agg(F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year"))
+    titles = by_title.join(years, "id", "left").groupBy("name").agg(
+        F.count(F.lit(1)).alias("titles"), F.count_if("acted").alias("acting_titles"),
+        F.count_if("directed").alias("directing_titles"),
+        F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"),
+    )
+    characters = credits.where(F.col("character").isNotNull()).select("name", "character").distinct().groupBy("name").agg(
+        F.count(F.lit(1)).alias("characters")
+    )
+    return titles.join(characters, "name", "left").select(
+        "name", "titles", "acting_titles", "directing_titles", F.coalesce("characters", F.lit(0)).alias("characters"),
+        "first_year", "last_year",
     )
 
 
