@@ -9,6 +9,8 @@ from __future__ import annotations
 import collections
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -25,7 +27,7 @@ from reelflow.llm.quality import score_quality, train_quality
 from reelflow.llm.sentencepiece_codec import encode_documents
 from reelflow.llm.sharding import shard_by_bytes
 from reelflow.llm.toxicity import score_toxicity, train_toxicity
-from reelflow.session import fresh_run_folder
+from reelflow.session import fresh_run_folder, stored
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, n long, id string"
@@ -99,6 +101,33 @@ def test_near_duplicate_groups(docs, texts, words, percent, cell, monkeypatch):
     assert {tuple(r) for r in got.collect()} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("similarity, most", [(0.8, 0.42), (0.9, 0.17)])
+def test_linked_sets_share_one_of_few_keys(similarity, most):
+    """Sets as different as a link allows, of made-up numbers."""
+    draw = np.random.default_rng(4)
+    filed = size = 0
+    for n in np.exp(draw.uniform(3, 7, 1500)).astype(int):
+        lost = draw.integers(0, int(n * (1 - similarity)) + 1)
+        grams = draw.integers(0, 2**63, n, dtype=np.uint64)
+        new = draw.integers(0, 2**63, int((n - lost) / similarity - n), dtype=np.uint64)
+        own, other = (near_duplicates.keys(np.unique(x), similarity) for x in (grams, np.r_[grams[lost:], new]))
+        assert len(np.intersect1d(own, other))
+        filed, size = filed + len(own), size + n
+    assert filed < most * size
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+", blocks.getAllFiles().mkString(" ")))
+    before = shuffled()
+    table = stored(spark.range(1000).repartition(3, "id"), "shuffled")
+    deadline = time.monotonic() + 20  # executors remove the files in the background
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 1000
+
+
 def test_near_duplicates_of_shared_and_missing_ids(spark):
     """Two texts are linked only through one without an id; ids are too large for a float."""
     big = 2**60 + 1
