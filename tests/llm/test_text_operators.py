@@ -26,7 +26,7 @@ from reelflow.llm.packing import pack_documents
 from reelflow.llm.quality import score_quality, train_quality
 from reelflow.llm.sentencepiece_codec import encode_documents
 from reelflow.llm.sharding import shard_by_bytes
-from reelflow.llm.toxicity import score_toxicity, train_toxicity
+from reelflow.llm.toxicity import learn_lexicon, score_toxicity, train_toxicity
 from reelflow.session import fresh_run_folder, stored
 from tests.conftest import data_dir
 
@@ -293,6 +293,13 @@ def test_scores_keep_any_column_and_need_no_labels(spark):
         assert {r["toxicity"] for r in score_toxicity(docs, train_toxicity(labelled)).collect()} == {0.0}
 
 
+def test_lexicon_is_the_same_when_counts_are_passed_on_after_every_text(spark):
+    # Made-up words; with room for one term a task has nothing left to pass on at its end.
+    rows = [(f"plain words number{k}" + " grubble" * (k % 2), float(k % 2)) for k in range(40)]
+    texts = spark.createDataFrame(rows, "text string, toxic double")
+    assert "grubble" in learn_lexicon(texts) == learn_lexicon(texts, most_held=1)
+
+
 def test_bitmap_filter_loses_no_wanted_row(spark):
     rows, wanted = spark.range(20_000).withColumnRenamed("id", "key"), spark.range(0, 20_000, 97).withColumnRenamed("id", "key")
     kept = {r["key"] for r in likely_in(rows, "key", wanted).collect()}
