@@ -1,7 +1,7 @@
 """Incremental maintenance of fact tables: delta selection and merge upsert.
 
 A merge replaces every target row whose key occurs in the delta and inserts new keys;
-it never deletes. It is a left-anti join of the target against the delta's distinct
+it never deletes. In general it is a left-anti join of the target against the delta's distinct
 keys followed by a union with the delta, so Spark shuffles keys, not whole rows, for
 the anti join when the delta is small, and AQE turns the key side into a broadcast
 when its measured size allows it. NULL keys never match, as in SQL.
@@ -19,16 +19,23 @@ from reelflow.functions.columns import split_pieces
 from reelflow.sources.tables import ts_literal
 
 
-def merge_upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame | None, delta: DataFrame, keys: Sequence[str], *, unique: bool = False) -> DataFrame:
     """Target rows whose key is not in the delta, plus all delta rows.
 
     Keys are compared column by column (a composite key is never concatenated, so a
     separator inside a value cannot make two keys collide). A delta key with several
-    rows replaces all target rows of that key with all of its rows.
+    rows replaces all target rows of that key with all of its rows. `unique` says that
+    neither table has a key twice; then both are matched row by row, and a delta that is
+    dear to compute is computed once instead of once for its keys and once for its rows.
     """
     keys = list(keys)
     if target is None:
         return delta
+    if unique:
+        rest = F.struct(*[c for c in target.columns if c not in keys])
+        both = target.select(*keys, rest.alias("_old")).join(delta.select(*keys, rest.alias("_new")), keys, "full_outer")
+        row = both.withColumn("_row", F.coalesce("_new", "_old"))
+        return row.select(*[c if c in keys else F.col("_row")[c].alias(c) for c in target.columns])
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()

@@ -50,12 +50,12 @@ def refresh_content_share(target: DataFrame | None, build: LoadBuild) -> DataFra
         incremental.after_high_water(build.details, mark), "genres", "genre"
     )
     delta = build.shares.join(changed, "genre", "left_semi")
-    return incremental.merge_upsert(target, delta, FACT_KEYS["content_type_share_fact"])
+    return incremental.merge_upsert(target, delta, FACT_KEYS["content_type_share_fact"], unique=True)
 
 
 def refresh_actors(target: DataFrame | None, build: LoadBuild) -> DataFrame:
     """Merge the whole recomputed actor aggregate on (genre, actor_name)."""
-    return incremental.merge_upsert(target, build.actors, FACT_KEYS["actors_dominating_fact"])
+    return incremental.merge_upsert(target, build.actors, FACT_KEYS["actors_dominating_fact"], unique=True)
 
 
 def refresh_actors_lookback(target: DataFrame | None, build: LoadBuild) -> DataFrame:
@@ -68,7 +68,7 @@ def refresh_actors_lookback(target: DataFrame | None, build: LoadBuild) -> DataF
     keys = FACT_KEYS["actors_dominating_fact"]
     recent = incremental.recent_keys(target, keys, build.run_ts)
     delta = build.actors.join(recent, list(keys), "left_semi")
-    return incremental.merge_upsert(target, delta, keys)
+    return incremental.merge_upsert(target, delta, keys, unique=True)
 
 
 def _two_step(spark: SparkSession, root: str, fact: str, build_target, refresh) -> DataFrame:

@@ -75,6 +75,7 @@ def build_facts(store: TableStore, run_ts: _dt.datetime, only: tuple[str, ...] =
     for name in FACT_TABLES:
         if name in only:
             earlier = store.read(name) if merge else None
-            counts[name] = txn.replace(name, merge_upsert(earlier, builders[name](), models.FACT_KEYS[name]))
+            merged = merge_upsert(earlier, builders[name](), models.FACT_KEYS[name], unique=name in models.AGGREGATED_FACTS)
+            counts[name] = txn.replace(name, merged)
     txn.commit()
     return counts
