@@ -16,7 +16,8 @@ from pyspark.sql import Window as W
 
 from reelflow.functions.columns import split_pieces
 from reelflow.plans.context import Catalog, LoadBuild
-from reelflow.session import fresh_run_folder
+from reelflow.plans.models import credit_lines
+from reelflow.session import fresh_run_folder, stored
 from reelflow.sources import tables
 from reelflow.sources.store import TableStore
 from reelflow.sources.tables import ts_literal
@@ -30,7 +31,7 @@ def title_members(build: LoadBuild) -> DataFrame:
         exploded = build.details.where(F.col(column).isNotNull()).select("id", F.explode(split_pieces(column)).alias("piece"))
         return exploded.select(F.lit(dimension).alias("dimension"), "id", F.trim("piece").alias("member"))
 
-    people = build.credits.select(F.lit("person").alias("dimension"), "id", F.col("name").alias("member"))
+    people = credit_lines(build.raw_credits).select(F.lit("person").alias("dimension"), "id", F.col("name").alias("member"))
     return people.unionByName(pieces("genre", "genres")).unionByName(pieces("country", "production_countries"))
 
 
@@ -66,7 +67,7 @@ def give_keys(new: DataFrame, taken: DataFrame | None, key_range: int | None = N
 def register_load(store: TableStore, members: DataFrame, at: _dt.datetime, key_range: int | None = None) -> None:
     """Add one load's members (dimension, member) to the registry; known ones keep their keys."""
     stamp, known = ts_literal(at), store.read("members")
-    found = members.select("dimension", "member").distinct()
+    found = stored(members.select("dimension", "member").distinct(), "load-members")
     dated = lambda df: df.withColumn("first_loaded_at", stamp).withColumn("last_loaded_at", stamp)
     if known is None:
         store.replace("members", dated(give_keys(found, None, key_range)), tag=at.isoformat())

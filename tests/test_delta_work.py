@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.incremental import merge_upsert
-from reelflow.plans import refresh
+from reelflow.plans import dimensions, refresh
+from reelflow.session import fresh_run_folder
+from reelflow.sources.store import TableStore
 
 RUN = dt.datetime(2026, 3, 2, 3)
 FACT = "genre string, actor_name string, total_performances long, _updated_at timestamp_ntz"
@@ -45,3 +47,13 @@ def test_unique_merge_equals_the_general_one(spark):
     delta = rows(("x", "y", None), ("x", None, 5), (None, None, 6), ("w", "y", 7))
     merged = [sorted(map(repr, merge_upsert(target, delta, ["a", "b"], unique=u).collect())) for u in (False, True)]
     assert merged[0] == merged[1]
+
+
+def test_members_of_a_load_are_found_once(spark, counted):
+    count, calls = counted
+    store = TableStore(spark, fresh_run_folder(spark, "members-test"), fresh=True)
+    for day in (1, 2):
+        members = spark.createDataFrame([("genre", f"g{n}") for n in range(day, day + 3)], "dimension string, member string")
+        dimensions.register_load(store, members.withColumn("member", count("member")), dt.datetime(2026, 3, day))
+        assert calls.value == 3 * day
+    assert store.row_count("members") == 4
