@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from reelflow.llm import archives, near_duplicates
+from reelflow.llm import archives, line_duplicates, near_duplicates
 from reelflow.llm.common import likely_in
 from reelflow.llm.exact_duplicates import drop_exact_duplicates, label_exact_duplicates
 from reelflow.llm.line_duplicates import drop_repeated_lines, repeated_lines
@@ -159,6 +159,18 @@ def test_repeated_lines(docs, texts):
     }
 
 
+def test_lines_meet_without_their_words(docs, monkeypatch):
+    plans = {}
+
+    def keep_plan(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(line_duplicates, "stored", keep_plan)
+    repeated_lines(docs.limit(5))
+    assert "split(" not in plans["line-pairs"]
+
+
 def test_repeated_lines_of_shared_and_missing_ids(spark):
     rows = [(1, "a b c\n\nd e f"), (2, "g h i\nj k l"), (2, "A B C\nm n o"), (3, "p q r\nd e f\ns t u"), (3, "p q r\nd e f\ns t u"),
             (None, "v w x\nv w x"), (None, "y z\n1 2 3")]
