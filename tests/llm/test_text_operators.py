@@ -11,9 +11,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,6 +144,15 @@ def test_near_duplicates_of_shared_and_missing_ids(spark):
     assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
 
 
+def test_compared_texts_are_held_one_at_a_time():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(100)), pa.array(["x" * 100_000] * 100)], ["node", "text"])
+    tracemalloc.start()
+    letters = sum(len(text) for _, text in near_duplicates.one_by_one(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert letters == 10_000_000 and peak < 1_000_000
+
+
 def test_repeated_lines(docs, texts):
     earlier, want = [], set()
     for i, t in texts.items():
