@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from reelflow.llm import collocations
 from reelflow.llm.collocations import mine_collocations
 
 
@@ -59,5 +60,21 @@ def test_phrases_equal_counting_everything(spark, rows, keep, frontier):
     assert got == every_phrase(rows, 20, 5, keep)
 
 
+def test_pairs_of_many_words_are_counted_in_parts(spark, rows, monkeypatch):
+    first_words, stored = [], collocations.stored
+
+    def keep_words(df, purpose):
+        table = stored(df, purpose)
+        if purpose == "phrase-counts":
+            first_words.append({(r["lang"], r["phrase"].split(" ")[0]) for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(collocations, "stored", keep_words)
+    monkeypatch.setattr(collocations, "FEW_WORDS", 10)
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert {tuple(r) for r in mine_collocations(docs, least=20).collect()} == every_phrase(rows, 20, 5, 2000)
+    assert first_words[0] and first_words[1] and not first_words[0] & first_words[1]
+
+
 def test_no_rows(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
